@@ -1,0 +1,25 @@
+"""Joins to dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts no further than that)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left", what: str = "dimension",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension only when it is small.
+
+    The bound is checked with a capped count. A larger dimension falls back to
+    a shuffled join, where adaptive execution can still split skewed keys.
+    """
+    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    return fact.join(side, on, how)
