@@ -40,7 +40,9 @@ def single_value(payload: Column | str) -> Column:
     p = _c(payload)
     in_array = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", STRICT_JSON)
     in_object = F.from_json(F.concat(F.lit('{"v":'), p, F.lit("}")), "struct<v:string>", STRICT_JSON)
-    return F.coalesce((F.size(in_array) == 1) & in_object.isNotNull(), F.lit(False))
+    # A parse failure gives a struct of NULLs, so the value itself is tested; a
+    # JSON null also fails here, which callers treat as "not an object" anyway.
+    return F.coalesce((F.size(in_array) == 1) & in_object.getField("v").isNotNull(), F.lit(False))
 
 
 def has_object_root(payload: Column | str) -> Column:
