@@ -33,12 +33,13 @@ def scan_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_files(snapshots: DataFrame) -> DataFrame:
-    """One row per path: rows sharing a path are copies of one landed file.
+    """One row per path: rows sharing a path are exact copies of one landed file.
 
-    Planned as a hash aggregate with a map-side partial step, so a file landed
-    many times is reduced before the shuffle.
+    A keys-only distinct over the whole row plans as a hash aggregate with a
+    map-side partial step, so a file landed many times is reduced on every
+    executor before the shuffle, and no payload is ever sorted.
     """
-    return snapshots.dropDuplicates(["path"])
+    return snapshots.distinct()
 
 
 def json_files(snapshots: DataFrame) -> DataFrame:
