@@ -53,10 +53,18 @@ def trip_day_types(trips: DataFrame, service_types: DataFrame) -> DataFrame:
                           what="service day types")
 
 
-def trips_with_hour(trips: DataFrame, stop_times: DataFrame, service_types: DataFrame) -> DataFrame:
-    """Trips with departure, day type and hour; trips without a readable hour are dropped."""
+def trips_with_hour(trips: DataFrame, stop_times: DataFrame,
+                    service_types: DataFrame | None) -> DataFrame:
+    """Trips with departure, day type and hour; trips without a readable hour are dropped.
+
+    ``service_types`` of None means the feed has no calendar: every trip,
+    whatever its service (NULL included), is ``Outro``.
+    """
     deps = trip_departures(trips, stop_times)
-    typed = trip_day_types(deps, service_types)
+    if service_types is None:
+        typed = deps.withColumn("tipo_dia", F.lit(OTHER))
+    else:
+        typed = trip_day_types(deps, service_types)
     return (typed.select("trip_id", "route_id", "service_id",
                          F.trim("direction_id").try_cast("int").alias("direction_id"),
                          "departure_time", "tipo_dia",
@@ -114,7 +122,7 @@ def planned_headway(trips: F.Column | str) -> F.Column:
 def planned_service(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame | None,
                     routes: DataFrame | None) -> DataFrame:
     """Planned trips and headway per route, direction, day type and departure hour."""
-    types = service_day_types(calendar) if calendar is not None else default_service_types(trips)
+    types = service_day_types(calendar) if calendar is not None else None
     with_hour = trips_with_hour(trips, stop_times, types)
     return planned_trips_per_hour(trip_routes(with_hour, routes))
 

@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` file computes the report of the same name over the
 source tables registered as views under their own names. A ``{other}`` token
-stands for the SQL of another file, so shared steps are written once.
+stands for the SQL of another file, so shared steps are written once; files
+whose name starts with ``_`` hold such shared steps only.
 """
 
 from __future__ import annotations
@@ -25,4 +26,4 @@ def sql(name: str) -> str:
 
 def names() -> list[str]:
     """Reports that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
