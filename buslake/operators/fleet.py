@@ -192,8 +192,8 @@ def service_runs(positions: DataFrame, gap_s: int = 600) -> DataFrame:
                .withColumn("dia", F.to_date("ts_utc")))
     order = ["ts_utc", "cod_linha", "sentido"]
     prev = with_previous(triples, ["prefixo"], "dia", order, order)
-    gap = F.timestamp_diff("SECOND", F.col("prev_ts_utc"), F.col("ts_utc"))
-    starts = (F.col("prev_ts_utc").isNull() | (gap > gap_s)
+    gap_us = F.timestamp_diff("MICROSECOND", F.col("prev_ts_utc"), F.col("ts_utc"))
+    starts = (F.col("prev_ts_utc").isNull() | (gap_us > gap_s * 1_000_000)
               | ~F.col("cod_linha").eqNullSafe(F.col("prev_cod_linha"))
               | ~F.col("sentido").eqNullSafe(F.col("prev_sentido")))
     numbered = running_count(prev, ["prefixo"], "dia", order, starts, "run")

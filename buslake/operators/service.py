@@ -91,14 +91,14 @@ def observed_headways(snapped: DataFrame, visit_gap_s: int = 600) -> DataFrame:
     keys = ["cod_linha", "sentido", "stop_id"]
     s = snapped.withColumn("dia", F.to_date("ts_utc"))
     wv = Window.partitionBy(*keys, "dia", "prefixo").orderBy("ts_utc")
-    gap = F.timestamp_diff("SECOND", F.lag("ts_utc").over(wv), F.col("ts_utc"))
-    visits = (s.withColumn("novo", F.coalesce(gap > visit_gap_s, F.lit(True)))
+    gap_us = F.timestamp_diff("MICROSECOND", F.lag("ts_utc").over(wv), F.col("ts_utc"))
+    visits = (s.withColumn("novo", F.coalesce(gap_us > visit_gap_s * 1_000_000, F.lit(True)))
               .filter("novo").select(*keys, "dia", "prefixo", "ts_utc"))
     w = Window.partitionBy(*keys, "dia").orderBy("ts_utc", "prefixo")
     heads = (visits.withColumn("prev_ts", F.lag("ts_utc").over(w))
              .withColumn("prev_prefixo", F.lag("prefixo").over(w))
              .filter(F.col("prev_ts").isNotNull() & (F.col("prev_prefixo") != F.col("prefixo")))
-             .withColumn("h", F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts_utc")) / 60.0))
+             .withColumn("h", F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("ts_utc")) / 6e7))
     stats = (heads.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("intervalos"), F.avg("h").alias("headway_medio_min"),
                   F.percentile_approx("h", 0.5, 10_000).alias("headway_mediano_min"),
