@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from buslake.functions import documents as D
 from buslake.functions.timeparts import LOCAL_OFFSET_HOURS, epoch_micros_ntz
 from buslake.schemas import POSITION_COLUMNS, SNAPSHOT
+from buslake.operators.joins import join_dimension
 from buslake.sources.snapshots import distinct_files, json_files
 
 
@@ -122,13 +123,19 @@ def latest_per_collector(snapshots: DataFrame) -> DataFrame:
     """Per collector, the catalogued file with the greatest modification time.
 
     Ties go to the greatest path. Name, collection time and validity do not
-    matter, so a late re-landed old file or an invalid one can win. A
-    max-of-struct aggregate keeps this one pass with map-side partials.
+    matter, so a late re-landed old file or an invalid one can win. The
+    winner is chosen from (collector, modified_at, path) alone, so no
+    payload is sorted or shuffled; only the winners' payloads are fetched,
+    by a join against one row per collector.
     """
-    cands = snapshots.filter(F.col("path").rlike(D.CATALOG_PATTERN) & (F.length("payload") > 0))
-    best = (cands.groupBy(D.first_segment("path").alias("collector"))
-            .agg(F.max(F.struct("modified_at", "path", "payload")).alias("m")))
-    return best.select("collector", "m.path", "m.modified_at", "m.payload")
+    cands = (snapshots.filter(F.col("path").rlike(D.CATALOG_PATTERN) & (F.length("payload") > 0))
+             .withColumn("collector", D.first_segment("path")))
+    best = (cands.select("collector", "modified_at", "path").groupBy("collector")
+            .agg(F.max(F.struct("modified_at", "path")).alias("m"))
+            .select("collector", F.col("m.path").alias("path"), F.col("m.modified_at").alias("modified_at")))
+    chosen = join_dimension(cands.select("path", "modified_at", "payload"), best,
+                            on=["path", "modified_at"], how="inner", what="latest files")
+    return distinct_files(chosen.select("collector", "path", "modified_at", "payload"))
 
 
 def landing_lag(snapshots: DataFrame, late_after_s: int = 600,

@@ -20,8 +20,7 @@ from buslake.plans import tables
 from buslake.schemas import POSITIONS, SUMMARY, SUMMARY_COLUMNS
 from buslake.session import cut_lineage, scratch_path
 from buslake.sources import snapshots as src
-from buslake.sources.storage import (overwrite_hours, overwrite_table, read_hours, read_table,
-                                     require_input)
+from buslake.sources.storage import overwrite_hours, overwrite_table, read_hours, read_table
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +87,6 @@ def refresh_summary(spark: SparkSession, silver_root: str, summary_root: str) ->
     Rows are stored in published order; empty input leaves the stored
     summary as it is.
     """
-    require_input(spark, silver_root, "Silver positions")
     positions = read_positions(spark, silver_root)
     if positions.isEmpty():
         log.warning("no stored positions under %s; summary left unchanged", silver_root)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from buslake.functions.documents import CATALOG_PATTERN, first_segment
-from buslake.sources.storage import read_table, require_input, table_exists
+from buslake.sources.storage import MissingInputError, is_missing_path, read_table, table_exists
 
 
 def scan_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
@@ -19,17 +20,21 @@ def scan_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     first segment is the collector. Zero-byte files yield no row, and names
     such as ``.json.tmp`` are not read.
     """
-    require_input(spark, root, "snapshot folder")
     tail = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root.rstrip("/"))
     tail = re.sub(r"^/+", "/", tail)
     rel = F.regexp_extract(F.col("_metadata.file_path"), "^.*?" + re.escape(tail) + "/(.*)$", 1)
-    return (spark.read.option("wholetext", "true")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.json")
-            .text(root)
-            .select(rel.alias("path"),
-                    F.col("_metadata.file_modification_time").alias("modified_at"),
-                    F.col("value").alias("payload")))
+    try:
+        raw = (spark.read.option("wholetext", "true")
+               .option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.json")
+               .text(root))
+    except AnalysisException as exc:
+        if is_missing_path(exc):
+            raise MissingInputError(f"snapshot folder not found at {root}") from exc
+        raise
+    return raw.select(rel.alias("path"),
+                      F.col("_metadata.file_modification_time").alias("modified_at"),
+                      F.col("value").alias("payload"))
 
 
 def distinct_files(snapshots: DataFrame) -> DataFrame:
@@ -69,7 +74,11 @@ def land_snapshots(snapshots: DataFrame, bronze_root: str) -> DataFrame:
                         F.lpad(F.hour("collected_at").cast("string"), 2, "0").alias("hh"),
                         "path", "collected_at", "payload"))
     if table_exists(spark, bronze_root):
-        stored = spark.read.parquet(bronze_root).select("dt", "hh", "path")
+        # Only the hours being landed can hold these paths: a semi-join with
+        # those few hours lets dynamic partition pruning skip the rest of Bronze.
+        hours = F.broadcast(incoming.select("dt", "hh").distinct())
+        stored = (read_bronze(spark, bronze_root).select("dt", "hh", "path")
+                  .join(hours, ["dt", "hh"], "left_semi"))
         incoming = incoming.join(stored, ["dt", "hh", "path"], "left_anti")
     incoming.write.mode("append").partitionBy("dt", "hh").parquet(bronze_root)
     return read_bronze(spark, bronze_root)

@@ -12,12 +12,21 @@ class MissingInputError(FileNotFoundError):
     """A job's required input folder or file does not exist."""
 
 
+def is_missing_path(exc: AnalysisException) -> bool:
+    """True when Spark refused a read because the path does not exist."""
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
 def require_input(spark: SparkSession, path: str, what: str) -> None:
-    """Fail with a clear message when ``path`` does not exist."""
+    """Fail with a clear message when the file or folder ``path`` does not exist.
+
+    Meant for single files such as one GTFS table; folders read as tables
+    fail the same way when they are read.
+    """
     try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(0).collect()
+        spark.read.format("binaryFile").load(path).limit(0).collect()
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if is_missing_path(exc):
             raise MissingInputError(f"{what} not found at {path}") from exc
         raise
 
@@ -29,7 +38,7 @@ def read_table(spark: SparkSession, path: str, what: str = "table",
     try:
         return reader.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if is_missing_path(exc):
             raise MissingInputError(f"{what} not found at {path}") from exc
         raise
 

@@ -4,6 +4,7 @@ import json
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from buslake.operators import snapshots as snap
@@ -104,3 +105,21 @@ def test_empty_summary_input_keeps_old_output(spark, tmp_path):
     spark.createDataFrame([], tp.POSITIONS).write.parquet(empty)
     assert tp.refresh_summary(spark, empty, summary).count() == before
     assert os.path.isdir(summary)
+
+
+def test_missing_inputs_fail_clearly(spark, tmp_path):
+    from buslake.plans import timetable
+    from buslake.sources.storage import MissingInputError
+    with pytest.raises(MissingInputError):
+        src.scan_snapshot_files(spark, str(tmp_path / "nowhere"))
+    with pytest.raises(MissingInputError):
+        tp.refresh_summary(spark, str(tmp_path / "no_silver"), str(tmp_path / "summary"))
+    with pytest.raises(MissingInputError):
+        timetable.build_planned_service(spark, str(tmp_path / "no_feed"), None, str(tmp_path / "plan"))
+
+
+def test_latest_snapshot_export_fails_without_candidates(spark, tmp_path):
+    only_bad = spark.createDataFrame([("c1/reprocess/x.json", "{}")], "path string, payload string") \
+        .withColumn("modified_at", F.current_timestamp())
+    with pytest.raises(RuntimeError):
+        tp.export_latest(spark, only_bad, str(tmp_path / "gold"))
