@@ -58,26 +58,38 @@ def fleet_forecast(active_fleet: DataFrame, before_date: str | None = None) -> D
     """Expected active fleet per line, direction, day type and hour of day.
 
     The fleet of each (date, line, direction, hour) is the sum over headsign
-    spellings. The forecast for a day type and hour is the mean over the
-    observed dates of that day type, with its spread, so hours a line did
-    not run count as zero fleet for dates where the line ran that day type.
+    spellings. Each hour's forecast is a credibility-weighted mean (Bühlmann):
+    the hour's mean over the dates it was observed, weighted by n / (n + k),
+    plus the line's day-type mean for the rest, where k is the line's pooled
+    within-hour variance over the variance between its hour means. Hours that
+    barely differ, or that were seen on few dates, lean on the line's mean.
     ``before_date`` (``yyyy-MM-dd``) keeps only earlier dates, for back-testing.
     """
     base = (active_fleet.filter(F.col("tipo_dia") != UNKNOWN)
             .groupBy("dt", "cod_linha", "sentido", "tipo_dia", F.trim("hh").try_cast("int").alias("hh"))
-            .agg(F.sum("frota_ativa").alias("frota")))
+            .agg(F.sum("frota_ativa").cast("double").alias("frota")))
     if before_date is not None:
         base = base.filter(F.col("dt") < F.lit(before_date))
-    days = base.select("dt", "cod_linha", "sentido", "tipo_dia").distinct()
-    hours = base.select("cod_linha", "sentido", "tipo_dia", "hh").distinct()
-    grid = days.join(hours, ["cod_linha", "sentido", "tipo_dia"])
-    filled = (grid.join(base, ["dt", "cod_linha", "sentido", "tipo_dia", "hh"], "left")
-              .withColumn("frota", F.coalesce("frota", F.lit(0)).cast("double")))
-    return (filled.groupBy("cod_linha", "sentido", "tipo_dia", "hh")
-            .agg(F.count(F.lit(1)).alias("dias_observados"),
-                 F.avg("frota").alias("frota_prevista"),
-                 F.coalesce(F.stddev_samp("frota"), F.lit(0.0)).alias("frota_desvio"),
-                 F.max("frota").alias("frota_maxima")))
+    line = ["cod_linha", "sentido", "tipo_dia"]
+    hourly = (base.groupBy(*line, "hh")
+              .agg(F.count(F.lit(1)).alias("dias_observados"), F.avg("frota").alias("media_hora"),
+                   F.coalesce(F.var_samp("frota"), F.lit(0.0)).alias("var_hora"),
+                   F.coalesce(F.stddev_samp("frota"), F.lit(0.0)).alias("frota_desvio"),
+                   F.max("frota").alias("frota_maxima")))
+    n = F.col("dias_observados")
+    spread = (hourly.groupBy(*line)
+              .agg(F.avg("media_hora").alias("media_linha"),
+                   F.coalesce(F.var_samp("media_hora"), F.lit(0.0)).alias("var_entre"),
+                   F.try_divide(F.sum((n - 1) * F.col("var_hora")), F.sum(n - 1)).alias("var_dentro"),
+                   F.avg(n).alias("n_medio")))
+    between = F.greatest(F.col("var_entre") - F.coalesce(F.col("var_dentro"), F.lit(0.0)) / F.col("n_medio"),
+                         F.lit(0.0))
+    k = F.try_divide(F.coalesce(F.col("var_dentro"), F.lit(0.0)), between)
+    weight = F.when(between <= 0, F.lit(0.0)).otherwise(n / (n + F.coalesce(k, F.lit(0.0))))
+    forecast = weight * F.col("media_hora") + (F.lit(1.0) - weight) * F.col("media_linha")
+    return (hourly.join(spread, line, "left")
+            .select(*line, "hh", "dias_observados", forecast.alias("frota_prevista"), "frota_desvio",
+                    "frota_maxima"))
 
 
 def observed_headways(snapped: DataFrame, visit_gap_s: int = 600) -> DataFrame:
