@@ -17,10 +17,11 @@ from buslake.functions import documents as D
 from buslake.operators import snapshots as snap
 from buslake.operators import telemetry as tel
 from buslake.plans import tables
-from buslake.schemas import POSITIONS, SUMMARY, SUMMARY_COLUMNS
+from buslake.schemas import POSITIONS, SILVER, SUMMARY, SUMMARY_COLUMNS
 from buslake.session import cut_lineage, scratch_path
 from buslake.sources import snapshots as src
-from buslake.sources.storage import overwrite_hours, overwrite_table, read_hours, read_table
+from buslake.sources.storage import (overwrite_hours, overwrite_table, read_hours, read_table,
+                                     table_exists)
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,7 @@ def ingest_positions(spark: SparkSession, snapshots: DataFrame | str, silver_roo
     Only hours that receive rows are replaced, so a rerun over the same files
     stores the same rows and untouched hours survive.
     """
-    write_positions(snap.positions(_landed(spark, snapshots)), silver_root, files_per_hour)
+    write_positions(snap.snapshot_positions(_landed(spark, snapshots)), silver_root, files_per_hour)
     return read_positions(spark, silver_root)
 
 
@@ -72,8 +73,16 @@ def read_positions(spark: SparkSession, silver_root: str) -> DataFrame:
 
 
 def write_positions(positions: DataFrame, silver_root: str, files_per_hour: int = 4) -> None:
-    """Replace the hours present in ``positions`` and leave the others alone."""
-    overwrite_hours(positions, silver_root, files_per_hour=files_per_hour, salt="prefixo")
+    """Replace the hours present in ``positions`` and leave the others alone.
+
+    Each stored row also keeps the ``path`` of its source file (NULL when the
+    caller has none), so an incremental merge can replace one file's rows;
+    readers of the twelve position columns never see it.
+    """
+    if "path" not in positions.columns:
+        positions = positions.withColumn("path", F.lit(None).cast("string"))
+    overwrite_hours(positions.select(*SILVER.fieldNames()), silver_root,
+                    files_per_hour=files_per_hour, salt="prefixo")
 
 
 def rows_per_hour(positions: DataFrame) -> DataFrame:
@@ -153,30 +162,31 @@ def telemetry_refresh(spark: SparkSession, snapshots: DataFrame | str, lake_root
     return spark.read.parquet(f"{p['gold']}/perfil_operacao_periodo")
 
 
-def files_in_hours(files: DataFrame, hours: DataFrame) -> DataFrame:
-    """Landed files whose path places them in one of the (dt, hh) ``hours``."""
-    keyed = files.withColumn("__dt", D.partition_value("path", "dt")).withColumn(
-        "__hh", D.partition_value("path", "hh"))
-    h = hours.select(F.col("dt").alias("__dt"), F.col("hh").alias("__hh"))
-    return keyed.join(h, ["__dt", "__hh"], "left_semi").drop("__dt", "__hh")
-
-
-def merge_hours(spark: SparkSession, landed: DataFrame, update: DataFrame, silver_root: str,
-                summary_root: str) -> DataFrame:
-    """Recompute the hours that new files touch and replace them in Silver and the summary.
+def merge_hours(spark: SparkSession, update: DataFrame, silver_root: str, summary_root: str) -> DataFrame:
+    """Fold newly landed files into Silver and the hourly summary, rewriting only touched hours.
 
-    ``landed`` holds every landed file (old and new), ``update`` the new ones.
-    Every (dt, hh) with a position from ``update`` is rebuilt from all files
-    of that hour; other hours stay. Both stores are partitioned by dt/hh and
-    written with dynamic overwrite, so applying an update twice, or replaying
-    it after a failure, stores the same rows. Returns the touched hours.
+    Every (dt, hh) with a position from ``update`` is rebuilt: the stored rows
+    of that hour (read through partition pruning) minus any rows of the same
+    files, plus the new positions. Those hours are then replaced in Silver
+    and in the summary, both partitioned by dt/hh; other hours stay. A
+    replayed or re-delivered file replaces its own rows, so applying an
+    update twice stores the same rows. Returns the touched hours.
     """
-    touched = snap.positions(update).select("dt", "hh").distinct()
-    touched = cut_lineage(touched)
-    hour_positions = snap.positions(files_in_hours(landed, touched))
-    write_positions(hour_positions, silver_root)
-    stored = read_positions(spark, silver_root).join(touched, ["dt", "hh"], "left_semi")
-    overwrite_hours(tel.summary_from_positions(stored), summary_root, files_per_hour=1)
+    new = snap.snapshot_positions(update).select(*SILVER.fieldNames())
+    new = cut_lineage(new)
+    touched = new.select("dt", "hh").distinct()
+    paths = new.select("path").distinct()
+    merged = new
+    if table_exists(spark, silver_root):
+        stored = (read_table(spark, silver_root, "Silver positions", schema=SILVER)
+                  .select(*SILVER.fieldNames())
+                  .join(F.broadcast(touched), ["dt", "hh"], "left_semi")
+                  .join(paths, "path", "left_anti"))
+        # Materialised before writing, since the write replaces the partitions just read.
+        merged = cut_lineage(stored.unionByName(new))
+    write_positions(merged, silver_root)
+    summary = tel.summary_from_positions(merged.select(*POSITIONS.fieldNames()))
+    overwrite_hours(summary, summary_root, files_per_hour=1)
     return touched
 
 

@@ -50,6 +50,9 @@ POSITIONS = StructType([
 ])
 POSITION_COLUMNS = [f.name for f in POSITIONS.fields]
 
+# Silver as stored: the positions plus the path of each row's source file.
+SILVER = StructType(POSITIONS.fields + [StructField("path", StringType())])
+
 # Group keys of the hourly summary, in stored order.
 SUMMARY_KEYS = ["dt", "hh", "cod_linha", "letreiro_origem", "letreiro_destino", "sentido",
                 "dia_semana", "tipo_dia", "periodo_dia"]
