@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from buslake.functions import documents as D
 from buslake.functions.timeparts import LOCAL_OFFSET_HOURS, epoch_micros_ntz
 from buslake.schemas import POSITION_COLUMNS, SNAPSHOT
-from buslake.operators.joins import join_dimension
 from buslake.sources.snapshots import distinct_files, json_files
 
 
@@ -133,8 +132,8 @@ def latest_per_collector(snapshots: DataFrame) -> DataFrame:
     best = (cands.select("collector", "modified_at", "path").groupBy("collector")
             .agg(F.max(F.struct("modified_at", "path")).alias("m"))
             .select("collector", F.col("m.path").alias("path"), F.col("m.modified_at").alias("modified_at")))
-    chosen = join_dimension(cands.select("path", "modified_at", "payload"), best,
-                            on=["path", "modified_at"], how="inner", what="latest files")
+    # One row per collector: adaptive execution sees its measured size and broadcasts it.
+    chosen = cands.select("path", "modified_at", "payload").join(best, ["path", "modified_at"], "inner")
     return distinct_files(chosen.select("collector", "path", "modified_at", "payload"))
 
 
