@@ -4,7 +4,6 @@ import json
 import os
 from collections import Counter
 
-from buslake.operators import stops as st
 from buslake.plans import stops as stop_plans
 from buslake.plans import tables, telemetry, timetable
 
