@@ -232,37 +232,56 @@ def calendar_service_dates(calendar: DataFrame) -> DataFrame:
 
 def feed_validation(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame,
                     routes: DataFrame, stops: DataFrame) -> DataFrame:
-    """Counts of reference and value violations in a timetable, one row per check."""
-    route_ids = routes.select("route_id").distinct()
-    service_ids = calendar.select("service_id").distinct()
-    trip_ids = trips.select("trip_id").distinct()
-    stop_ids = stops.select("stop_id").distinct()
-    st_trips = stop_times.select("trip_id").distinct()
-
-    def n(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check"), "n")
-
-    def nsum(df: DataFrame, col: str, name: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias("n")) \
-            .select(F.lit(name).alias("check"), "n")
-
-    seq_groups = (stop_times.groupBy("trip_id", "stop_sequence").agg(F.count(F.lit(1)).alias("c"))
-                  .filter(F.col("c") > 1))
-    route_groups = routes.groupBy("route_id").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1)
-    copies = trips.groupBy(*trips.columns).agg((F.count(F.lit(1)) - 1).alias("c"))
-    unknown_service = trips.join(service_ids, "service_id", "left_anti")
-    checks = [
-        n(trips.join(route_ids, "route_id", "left_anti"), "trips_unknown_route"),
-        n(unknown_service, "trips_unknown_service"),
-        nsum(copies, "c", "trips_repeated"),
-        n(trip_ids.join(st_trips, "trip_id", "left_anti"), "trips_without_stop_times"),
-        n(stop_times.join(trip_ids, "trip_id", "left_anti"), "stop_times_unknown_trip"),
-        n(stop_times.join(stop_ids, "stop_id", "left_anti"), "stop_times_unknown_stop"),
-        nsum(seq_groups, "c", "stop_times_repeated_sequence"),
-        n(stop_times.filter(F.col("departure_time").isNotNull() & ~is_clock("departure_time")),
-          "stop_times_unreadable_departure"),
-        nsum(route_groups, "c", "routes_repeated_id"),
-        n(stops.filter(coerce_coordinate("stop_lat").isNull() | coerce_coordinate("stop_lon").isNull()),
-          "stops_unreadable_coordinate"),
-    ]
-    return reduce(DataFrame.unionByName, checks).select("check", F.col("n").cast("bigint"))
+    """Counts of reference and value violations in a timetable, one row per check.
+
+    Stop times are read once: flagged for unknown stops and unreadable
+    departures, reduced per (trip, sequence) and then per trip. Trips are read
+    once and reduced to distinct rows with their multiplicity. The two
+    trip-level summaries meet in one full outer join, so no join is larger
+    than the number of trips.
+    """
+    route_ids = routes.select("route_id").distinct().withColumn("__route", F.lit(True))
+    service_ids = calendar.select("service_id").distinct().withColumn("__service", F.lit(True))
+    stop_ids = stops.select("stop_id").distinct().withColumn("__stop", F.lit(True))
+
+    flagged = join_dimension(
+        stop_times.select("trip_id", "stop_id", "stop_sequence",
+                          (F.col("departure_time").isNotNull() & ~is_clock("departure_time")).alias("__bad")),
+        stop_ids, on="stop_id", how="left", what="stops")
+    per_seq = (flagged.groupBy("trip_id", "stop_sequence")
+               .agg(F.count(F.lit(1)).alias("c"), F.count_if(F.col("__stop").isNull()).alias("us"),
+                    F.count_if("__bad").alias("ub")))
+    per_trip_st = (per_seq.groupBy("trip_id")
+                   .agg(F.sum("c").alias("st_rows"),
+                        F.sum(F.when(F.col("c") > 1, F.col("c")).otherwise(0)).alias("st_rep"),
+                        F.sum("us").alias("st_unknown_stop"), F.sum("ub").alias("st_bad")))
+
+    groups = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("c"))
+    with_route = join_dimension(groups, route_ids, on="route_id", how="left", what="routes")
+    typed = join_dimension(with_route, service_ids, on="service_id", how="left", what="calendar")
+    per_trip = (typed.groupBy("trip_id")
+                .agg(F.sum("c").alias("rows"), F.sum(F.col("c") - 1).alias("copies"),
+                     F.sum(F.when(F.col("__route").isNull(), F.col("c")).otherwise(0)).alias("no_route"),
+                     F.sum(F.when(F.col("__service").isNull(), F.col("c")).otherwise(0)).alias("no_service")))
+
+    both = per_trip.join(per_trip_st, "trip_id", "full_outer")
+    totals = both.agg(
+        F.sum("no_route").alias("trips_unknown_route"),
+        F.sum("no_service").alias("trips_unknown_service"),
+        F.sum("copies").alias("trips_repeated"),
+        F.count_if(F.col("rows").isNotNull() & F.col("st_rows").isNull()).alias("trips_without_stop_times"),
+        F.sum(F.when(F.col("rows").isNull(), F.col("st_rows")).otherwise(0)).alias("stop_times_unknown_trip"),
+        F.sum("st_unknown_stop").alias("stop_times_unknown_stop"),
+        F.sum("st_rep").alias("stop_times_repeated_sequence"),
+        F.sum("st_bad").alias("stop_times_unreadable_departure"))
+    route_rep = (routes.groupBy("route_id").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1)
+                 .agg(F.sum("c").alias("routes_repeated_id")))
+    bad_stops = stops.agg(F.count_if(coerce_coordinate("stop_lat").isNull()
+                                     | coerce_coordinate("stop_lon").isNull()).alias("stops_unreadable_coordinate"))
+
+    def rows(df: DataFrame) -> DataFrame:
+        cols = df.columns
+        stack = ", ".join(f"'{c}', cast(coalesce(`{c}`, 0) as bigint)" for c in cols)
+        return df.selectExpr(f"stack({len(cols)}, {stack}) as (check, n)")
+
+    return reduce(DataFrame.unionByName, [rows(totals), rows(route_rep), rows(bad_stops)])
