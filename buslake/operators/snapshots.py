@@ -12,9 +12,9 @@ from buslake.sources.snapshots import distinct_files, json_files
 
 
 def _parsed(payload: str = "payload"):
-    doc = D.parse_wrapped(payload, SNAPSHOT)
-    valid = doc.isNotNull() & D.closes_once(payload)
-    return doc, valid
+    """The parsed document, NULL unless the text is exactly one JSON object."""
+    doc = F.when(D.closes_once(payload), D.parse_wrapped(payload, SNAPSHOT))
+    return doc, doc.isNotNull()
 
 
 def valid_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -36,9 +36,10 @@ def flatten_documents(files: DataFrame, keep: list[str] | None = None) -> DataFr
     the path (NULL when absent). ``keep`` names file columns carried along.
     """
     keep = keep or []
-    doc, valid = _parsed()
+    doc, _ = _parsed()
+    # No filter on the parsed document: an invalid file gives a NULL document,
+    # whose lines explode to nothing, so each payload is parsed exactly once.
     lines = (files.select(*keep, "path", doc.alias("doc"))
-             .filter(valid)
              .select(*keep, "path", F.col("doc.hr").alias("hr"),
                      F.explode(F.col("doc.l")).alias("line")))
     vehicles = lines.select(*keep, "path", "hr", "line.c", "line.sl", "line.lt0", "line.lt1",
