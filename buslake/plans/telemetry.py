@@ -56,14 +56,13 @@ def lake_paths(lake_root: str) -> dict[str, str]:
 
 # ---- jobs ---------------------------------------------------------------------------------
 
-def ingest_positions(spark: SparkSession, snapshots: DataFrame | str, silver_root: str,
-                     files_per_hour: int = 4) -> DataFrame:
+def ingest_positions(spark: SparkSession, snapshots: DataFrame | str, silver_root: str) -> DataFrame:
     """Bronze to Silver: flatten every valid snapshot into hourly position partitions.
 
     Only hours that receive rows are replaced, so a rerun over the same files
     stores the same rows and untouched hours survive.
     """
-    write_positions(snap.snapshot_positions(_landed(spark, snapshots)), silver_root, files_per_hour)
+    write_positions(snap.snapshot_positions(_landed(spark, snapshots)), silver_root)
     return read_positions(spark, silver_root)
 
 
@@ -72,7 +71,7 @@ def read_positions(spark: SparkSession, silver_root: str) -> DataFrame:
     return read_hours(spark, silver_root, POSITIONS, "Silver positions")
 
 
-def write_positions(positions: DataFrame, silver_root: str, files_per_hour: int = 4) -> None:
+def write_positions(positions: DataFrame, silver_root: str) -> None:
     """Replace the hours present in ``positions`` and leave the others alone.
 
     Each stored row also keeps the ``path`` of its source file (NULL when the
@@ -81,8 +80,7 @@ def write_positions(positions: DataFrame, silver_root: str, files_per_hour: int
     """
     if "path" not in positions.columns:
         positions = positions.withColumn("path", F.lit(None).cast("string"))
-    overwrite_hours(positions.select(*SILVER.fieldNames()), silver_root,
-                    files_per_hour=files_per_hour, salt="prefixo")
+    overwrite_hours(positions.select(*SILVER.fieldNames()), silver_root)
 
 
 def rows_per_hour(positions: DataFrame) -> DataFrame:
@@ -186,7 +184,7 @@ def merge_hours(spark: SparkSession, update: DataFrame, silver_root: str, summar
         merged = cut_lineage(stored.unionByName(new))
     write_positions(merged, silver_root)
     summary = tel.summary_from_positions(merged.select(*POSITIONS.fieldNames()))
-    overwrite_hours(summary, summary_root, files_per_hour=1)
+    overwrite_hours(summary, summary_root)
     return touched
 
 

@@ -59,18 +59,15 @@ def overwrite_table(df: DataFrame, path: str, order_by: list | None = None) -> N
     df.write.mode("overwrite").parquet(path)
 
 
-def overwrite_hours(df: DataFrame, path: str, files_per_hour: int = 4,
-                    salt: str | None = None, order_within: list | None = None) -> None:
+def overwrite_hours(df: DataFrame, path: str, order_within: list | None = None) -> None:
     """Write rows partitioned by ``dt``/``hh``, replacing only the hours that get rows.
 
-    Rows are clustered by hour before the write so each hour becomes at most
-    ``files_per_hour`` files; ``salt`` (a column) spreads a busy hour over
-    that many writers instead of one.
+    A rebalance on the hour lets adaptive execution size the files: small
+    hours are packed into one task each, and an hour larger than the
+    advisory partition size (a busy or skewed hour) is split over several
+    writers, so file sizes follow the data instead of a fixed count.
     """
-    spread = F.pmod(F.xxhash64(F.col(salt)), F.lit(files_per_hour)) if salt else F.lit(0)
-    out = (df.withColumn("__bucket", spread)
-             .repartition("dt", "hh", "__bucket")
-             .drop("__bucket"))
+    out = df.hint("rebalance", "dt", "hh")
     if order_within:
         out = out.sortWithinPartitions("dt", "hh", *order_within)
     (out.write.mode("overwrite")
