@@ -127,6 +127,35 @@ def publish_gold(spark: SparkSession, summary_root: str, gold_root: str) -> Data
     return reduce(DataFrame.unionByName, counts)
 
 
+HOURLY_GOLD = ("frota_ativa_hora", "intensidade_telemetria_hora", "cobertura_operacional_hora")
+
+
+def publish_gold_hours(spark: SparkSession, summary_root: str, gold_root: str, touched: DataFrame) -> None:
+    """Refresh Gold after a merge that changed only the ``touched`` hours.
+
+    The three hourly indicators are row-wise projections of summary rows, so
+    they are stored by dt/hh and only the touched hours are rewritten, from
+    the touched summary rows (read through partition pruning). The period
+    profile averages over all hours and is recomputed from the summary,
+    which holds one row per line, direction, headsigns and hour.
+    """
+    summary = read_hourly_summary(spark, summary_root)
+    recent = summary.join(F.broadcast(touched.select("dt", "hh")), ["dt", "hh"], "left_semi")
+    for name in HOURLY_GOLD:
+        overwrite_hours(GOLD_TABLES[name](recent), f"{gold_root.rstrip('/')}/{name}")
+    overwrite_table(tel.kpi_period_profile(summary), f"{gold_root.rstrip('/')}/perfil_operacao_periodo",
+                    order_by=tel.nulls_last(tel.PROFILE_ORDER))
+
+
+def read_gold(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
+    """One Gold table, whether stored whole or by hour, with dt/hh read back as text."""
+    path = f"{gold_root.rstrip('/')}/{name}"
+    if name not in HOURLY_GOLD:
+        return read_table(spark, path, f"Gold table {name}")
+    schema = GOLD_TABLES[name](spark.createDataFrame([], SUMMARY)).schema
+    return read_table(spark, path, f"Gold table {name}", schema=schema).select(*schema.fieldNames())
+
+
 def export_latest(spark: SparkSession, snapshots: DataFrame | str, gold_root: str) -> DataFrame:
     """Publish each collector's most recently modified snapshot file as the latest-snapshot table.
 
