@@ -244,10 +244,11 @@ def feed_validation(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame
     service_ids = calendar.select("service_id").distinct().withColumn("__service", F.lit(True))
     stop_ids = stops.select("stop_id").distinct().withColumn("__stop", F.lit(True))
 
-    flagged = join_dimension(
-        stop_times.select("trip_id", "stop_id", "stop_sequence",
-                          (F.col("departure_time").isNotNull() & ~is_clock("departure_time")).alias("__bad")),
-        stop_ids, on="stop_id", how="left", what="stops")
+    # The id lists are outputs of distinct() shuffles: adaptive execution measures
+    # them and broadcasts the small ones, with no separate counting pass.
+    flagged = (stop_times.select("trip_id", "stop_id", "stop_sequence",
+                                 (F.col("departure_time").isNotNull() & ~is_clock("departure_time")).alias("__bad"))
+               .join(stop_ids, "stop_id", "left"))
     per_seq = (flagged.groupBy("trip_id", "stop_sequence")
                .agg(F.count(F.lit(1)).alias("c"), F.count_if(F.col("__stop").isNull()).alias("us"),
                     F.count_if("__bad").alias("ub")))
@@ -257,8 +258,7 @@ def feed_validation(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame
                         F.sum("us").alias("st_unknown_stop"), F.sum("ub").alias("st_bad")))
 
     groups = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("c"))
-    with_route = join_dimension(groups, route_ids, on="route_id", how="left", what="routes")
-    typed = join_dimension(with_route, service_ids, on="service_id", how="left", what="calendar")
+    typed = groups.join(route_ids, "route_id", "left").join(service_ids, "service_id", "left")
     per_trip = (typed.groupBy("trip_id")
                 .agg(F.sum("c").alias("rows"), F.sum(F.col("c") - 1).alias("copies"),
                      F.sum(F.when(F.col("__route").isNull(), F.col("c")).otherwise(0)).alias("no_route"),
