@@ -20,6 +20,7 @@ def _snapshot(hh, vehicles):
 
 
 def test_telemetry_golden_case(spark):
+    # Snapshots made up for the test: one line, two hours, a repeated fix and a vehicle-less row.
     rows = [
         ("c1/dt=2025-11-03/hh=00/posicao_1.json", _snapshot("00", [
             {"p": 1, "ta": "2025-11-03T03:00:59Z"},
@@ -85,6 +86,7 @@ def test_calendar_day_types(spark):
 
 
 def test_planned_service_golden_case(spark):
+    # A made-up timetable: numeric sequence order, a blank first time, an hour past 24, junk text.
     cal = spark.createDataFrame([
         ("WK", "1", "1", "1", "1", "1", "0", "0"), ("ALL", "1", "1", "1", "1", "1", "1", "1"),
         ("SAT", "0", "0", "0", "0", "0", "1", "0")],
