@@ -43,13 +43,27 @@ def cell(value: Column | str, cell_deg: float) -> Column:
     return F.floor(_c(value) / F.lit(cell_deg)).cast("bigint")
 
 
+def lon_cell(lon: Column | str, cell_deg: float) -> Column:
+    """Longitude cell counted from 180°W, wrapping at the antimeridian.
+
+    When ``cell_deg`` divides 360 the cells close around the globe, so cells
+    on both sides of ±180° are neighbours.
+    """
+    idx = cell(_c(lon) + F.lit(180.0), cell_deg)
+    around = round(360.0 / cell_deg)
+    if abs(around * cell_deg - 360.0) < 1e-9:
+        return F.pmod(idx, F.lit(around))
+    return idx
+
+
 def cover_cells(lat: Column | str, lon: Column | str, radius_m: float, cell_deg: float) -> tuple[Column, Column]:
     """Arrays of the latitude and longitude cells a disc of ``radius_m`` can touch.
 
     Replicating one side of a join over these cells and joining the other side
-    on its own cell finds every pair within the radius exactly once. The
-    longitude reach uses the exact spherical-cap bound at the disc's highest
-    latitude, so no pair is missed away from the equator.
+    on its own cell (``cell`` for latitude, ``lon_cell`` for longitude) finds
+    every pair within the radius exactly once. The longitude reach uses the
+    exact spherical-cap bound at the disc's highest latitude, so no pair is
+    missed away from the equator, and it wraps at the antimeridian.
     """
     lat, lon = _c(lat), _c(lon)
     ang = radius_m / EARTH_RADIUS_M
@@ -58,5 +72,8 @@ def cover_cells(lat: Column | str, lon: Column | str, radius_m: float, cell_deg:
     ratio = F.least(F.lit(1.0), F.lit(math.sin(ang)) / F.cos(F.radians(top)))
     dlon = F.degrees(F.asin(ratio))
     lat_cells = F.sequence(cell(lat - F.lit(dlat), cell_deg), cell(lat + F.lit(dlat), cell_deg))
-    lon_cells = F.sequence(cell(lon - dlon, cell_deg), cell(lon + dlon, cell_deg))
-    return lat_cells, lon_cells
+    span = F.sequence(cell(lon - dlon + F.lit(180.0), cell_deg), cell(lon + dlon + F.lit(180.0), cell_deg))
+    around = round(360.0 / cell_deg)
+    if abs(around * cell_deg - 360.0) < 1e-9:
+        span = F.array_distinct(F.transform(span, lambda c: F.pmod(c, F.lit(around))))
+    return lat_cells, span
