@@ -123,3 +123,27 @@ def test_latest_snapshot_export_fails_without_candidates(spark, tmp_path):
         .withColumn("modified_at", F.current_timestamp())
     with pytest.raises(RuntimeError):
         tp.export_latest(spark, only_bad, str(tmp_path / "gold"))
+
+
+def test_path_partition_key_rules(spark):
+    # Made-up landing paths for the test.
+    paths = {
+        "c1/dt=2026-03-02/hh=07/posicao_1.json": ("2026-03-02", "07"),
+        "c1/dt=2026-03-02/hh=7/posicao_2.json": ("2026-03-02", "7"),
+        "dt=2026-03-03/hh=01/x.json": ("2026-03-03", "01"),
+        "c1/dt=/hh=02/x.json": ("", "02"),
+        "c1/dt=a/hh=1/dt=b/hh=2/x.json": ("b", "2"),
+        "c1/reprocess/x.json": (None, None),
+        "c1/dt=2026-03-02/x.json": ("2026-03-02", None),
+        "c1/dt=2026-03-02/hh=05/x.json.tmp": ("2026-03-02", "05"),
+    }
+    from buslake.functions.documents import partition_value
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    got = {r.path: (r.dt, r.hh) for r in df.select("path", partition_value("path", "dt").alias("dt"),
+                                                   partition_value("path", "hh").alias("hh")).collect()}
+    assert got == paths
+    catalog = {r.path: (r.collector, r.dt, r.hh)
+               for r in src.catalog(df.withColumn("payload", F.lit("{}"))
+                                    .withColumn("modified_at", F.current_timestamp())).collect()}
+    assert catalog == {"c1/dt=2026-03-02/hh=07/posicao_1.json": ("c1", "2026-03-02", "07"),
+                       "c1/dt=2026-03-02/hh=7/posicao_2.json": ("c1", "2026-03-02", "7")}
