@@ -147,3 +147,21 @@ def test_path_partition_key_rules(spark):
                                     .withColumn("modified_at", F.current_timestamp())).collect()}
     assert catalog == {"c1/dt=2026-03-02/hh=07/posicao_1.json": ("c1", "2026-03-02", "07"),
                        "c1/dt=2026-03-02/hh=7/posicao_2.json": ("c1", "2026-03-02", "7")}
+
+
+def test_landing_lag_boundaries(spark):
+    import datetime as dt
+    # Made-up landings: collected 10:00 local (13:00 UTC), modified 600 s, 601 s and 3 h later.
+    utc = dt.timezone.utc
+    rows = [("c1/dt=2026-03-02/hh=10/a.json", dt.datetime(2026, 3, 2, 10, 0, 0),
+             dt.datetime(2026, 3, 2, 13, 10, 0, tzinfo=utc)),
+            ("c1/dt=2026-03-02/hh=10/b.json", dt.datetime(2026, 3, 2, 10, 0, 0),
+             dt.datetime(2026, 3, 2, 13, 10, 1, 500000, tzinfo=utc)),
+            ("c1/dt=2026-03-02/hh=10/c.json", dt.datetime(2026, 3, 2, 10, 0, 0),
+             dt.datetime(2026, 3, 2, 16, 0, 0, tzinfo=utc)),
+            ("c1/dt=2026-03-02/hh=10/c.json", dt.datetime(2026, 3, 2, 10, 0, 0),
+             dt.datetime(2026, 3, 2, 16, 0, 0, tzinfo=utc))]
+    df = spark.createDataFrame(rows, "path string, collected_at timestamp_ntz, modified_at timestamp")
+    r = snap.landing_lag(df).collect()
+    assert [(x.collector, x.dt, x.arquivos, x.atrasados, x.atraso_max_s) for x in r] == \
+        [("c1", "2026-03-02", 3, 2, 10800)]
