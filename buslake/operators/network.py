@@ -7,6 +7,8 @@ only costs the current round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,20 +36,20 @@ def stop_graph(stop_times: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with the component named by its smallest node id.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     turn every component into a star around its minimum in O(log^2 n)
-    rounds, however long the paths in the graph are.
+    rounds, however long the paths in the graph are. Rounds go on until the
+    edges no longer change.
     """
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()
     e = cut_lineage(e)
-    for _ in range(max_rounds):
-        before = e
+    before, now = None, _fingerprint(e)
+    while now != before:
         e = cut_lineage(_small_star(_large_star(e)))
-        if _same_edges(before, e):
-            break
+        before, now = now, _fingerprint(e)
     # After convergence each edge links a node to its component minimum.
     linked = e.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("component"))
     return (nodes.join(linked, "node", "left")
@@ -80,8 +82,10 @@ def _small_star(e: DataFrame) -> DataFrame:
         .filter(F.col("src") != F.col("dst")).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _fingerprint(e: DataFrame) -> tuple:
+    """Count and order-free hashes of a set of edges; equal sets have equal fingerprints."""
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
+                       F.bit_xor(F.xxhash64("dst", "src"))).first())
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -90,24 +94,22 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.join(sizes, "component").select("node", "component", "tamanho")
 
 
-def hop_distances(nodes: DataFrame, edges: DataFrame, origin: str, max_rounds: int = 100_000) -> DataFrame:
+def hop_distances(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
     """(node, hops): fewest edges from ``origin`` to every reachable node, by breadth-first rounds.
 
-    Each round joins the current frontier to the edges and removes nodes
-    already reached; it ends when the frontier is empty.
+    Each round joins the newest level to the edges. In an undirected graph
+    the neighbours of a level lie in that level, the one before or the next,
+    so only those two are removed. It ends when a level is empty.
     """
     adj = cut_lineage(_both_ways(edges))
-    start = nodes.filter(F.col("node") == origin).select("node", F.lit(0).cast("bigint").alias("hops"))
-    reached = cut_lineage(start)
-    frontier = reached
-    for depth in range(1, max_rounds + 1):
-        nxt = (frontier.join(adj, frontier["node"] == adj["src"])
-               .select(F.col("dst").alias("node")).distinct()
-               .join(reached.select("node"), "node", "left_anti")
-               .select("node", F.lit(depth).cast("bigint").alias("hops")))
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
-            break
-        reached = cut_lineage(reached.unionByName(nxt))
-        frontier = nxt
-    return reached
+    level = cut_lineage(nodes.filter(F.col("node") == origin).select("node").distinct())
+    levels, previous = [], level
+    while not level.isEmpty():
+        levels.append(level.select("node", F.lit(len(levels)).cast("bigint").alias("hops")))
+        following = (level.join(adj, level["node"] == adj["src"])
+                     .select(F.col("dst").alias("node")).distinct()
+                     .join(level, "node", "left_anti").join(previous, "node", "left_anti"))
+        previous, level = level, cut_lineage(following)
+    if not levels:
+        return level.select("node", F.lit(0).cast("bigint").alias("hops"))
+    return reduce(DataFrame.unionByName, levels)
