@@ -123,3 +123,21 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for j in range(width):
         total = total * np.uint64(BASE) + words[j:j + n]
     return np.unique(mix(total))
+
+
+def span_hashes(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes between consecutive ``cuts`` (ascending); equal bytes hash alike anywhere."""
+    codes = np.random.default_rng(12).integers(1, MASK, 256, dtype=np.uint64)
+    powers, inverses = _powers(BASE, PIECE), _powers(pow(BASE, -1, 1 << 64), PIECE)
+    at_cut, unscale = np.zeros(len(cuts), np.uint64), np.zeros(len(cuts), np.uint64)
+    carry, scale, inverse = 0, 1, 1
+    for lo in range(0, len(data) + 1, PIECE):
+        part = data[lo:lo + PIECE]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[part] * powers[:len(part)], dtype=np.uint64)])
+        a, b = np.searchsorted(cuts, (lo, lo + PIECE))
+        at_cut[a:b] = sums[cuts[a:b] - lo] * np.uint64(scale) + np.uint64(carry)
+        unscale[a:b] = inverses[cuts[a:b] - lo] * np.uint64(inverse)
+        carry = (carry + scale * int(sums[-1])) & MASK
+        scale = scale * int(powers[len(part)]) & MASK
+        inverse = inverse * int(inverses[len(part)]) & MASK
+    return mix((at_cut[1:] - at_cut[:-1]) * unscale[:-1] + np.diff(cuts).astype(np.uint64))
