@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from buslake.llm.staging import staged
+from buslake.llm.staging import rewritten, staged
 
 WORDS = r"[^\x20\x09-\x0D]+"
 BLOCKS = 4096
@@ -137,12 +137,10 @@ def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     Sort each shard by ``position`` to read it in shuffled order. For unique doc_ids.
     """
     draws, _, _ = mix_sources(docs, seed=seed)
-    draws = staged(draws.select("shard", "position", F.col("doc_id").alias("of"), F.col("taken").alias("words"),
+    draws = staged(draws.select("shard", "position", "doc_id", F.col("taken").alias("words"),
                                 (F.col("taken") < F.col("size")).alias("cut")), "draws")
     start = F.expr(r"regexp_extract(text, concat('^[\\x20\\x09-\\x0D]*+(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]*+){', words, '}+'), 0)")
-    text = F.when(F.col("cut"), start).otherwise(F.col("text"))
-    return (docs.join(draws, docs.doc_id == draws["of"]).withColumn("text", text)
-            .select("shard", "position", *docs.columns))
+    return rewritten(docs, draws, F.when(F.col("cut"), start).otherwise(F.col("text")), "inner", ("shard", "position"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

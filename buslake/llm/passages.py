@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from buslake.llm import bloom
-from buslake.llm.staging import staged
+from buslake.llm.staging import rewritten, staged
 from buslake.llm.tokens import SPACES, grouped, span_hashes, texts_of
 
 WINDOW = 16
@@ -99,7 +99,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     """Cut repeated passages out of all documents but the first that has them. For unique doc_ids."""
-    spans = (repeated_passages(docs, least_words).groupBy(F.col("doc_id").alias("of"))
+    spans = (repeated_passages(docs, least_words).groupBy("doc_id")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
     spans = staged(spans, "passages")
     # What stands before each passage, then what follows the last one.
@@ -107,8 +107,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
                          cast(if(i = 0, 0, spans[i - 1].end) + 1 as int),
                          cast(s.start - if(i = 0, 0, spans[i - 1].end) as int))), ''),
                      substring(text, cast(spans[size(spans) - 1].end + 1 as int)))""")
-    return (docs.join(spans, docs.doc_id == spans["of"], "left")
-            .withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns))
+    return rewritten(docs, spans, kept)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
