@@ -5,7 +5,9 @@ of at least ``percent`` / 100. The join is exact; candidates come from
 token-combination prefixes:
 
 * Shingles are put in one global order, rare ones first. A similar pair always
-  shares something within short prefixes of both sets.
+  shares something within short prefixes of both sets. Somewhat longer
+  prefixes make it share several keys, which rules out most documents that
+  only have a passage in common.
 * A rare shingle is an index key by itself. Frequent shingles are indexed as
   pairs only. A pair asks for two shared shingles, so the prefix is extended
   until as many pairs as needed lie in it. Frequent shingles are first divided
@@ -14,8 +16,9 @@ token-combination prefixes:
 * Every candidate is verified on the whole texts.
 
 Large groups of copies never become all pairs. Equal sets are merged first.
-Then every document is compared with one pivot per key. Only documents whose
-components still differ after that are compared with each other.
+Then some rounds compare each document with a few others of its keys, which
+joins a group into one component however large it is. Only documents whose
+components still differ after that are all compared with each other.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from buslake.llm import bloom
 from buslake.llm.staging import staged
@@ -33,10 +37,13 @@ from buslake.llm.tokens import BASE, WordHasher, hashed_words, mix, shingles, te
 from buslake.operators.network import connected_components
 
 # A shingle in more documents than this is frequent.
-FREQUENT = 32
+FREQUENT = 16
 # Size of the frequent-shingle table sent to the executors (8 bytes each). The most frequent
 # ones enter it; a shingle left out is treated as rare, which changes cost but no result.
 FREQUENT_TABLE = 1 << 20
+# Rounds of comparing with few others, how many those are, and how many of the 64 bits of two
+# sketches may differ for it. They only decide what is compared early, not what is found.
+ROUNDS, PARTNERS, SKETCH_BITS = 3, 12, 16
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -52,45 +59,64 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = staged(docs.mapInArrow(_profiles(size), "doc_id long, n_shingles long, d1 long, d2 long"), "sets")
+    sets = staged(docs.mapInArrow(_profiles(size), "doc_id long, n_shingles long, d1 long, d2 long, sketch long"), "sets")
     full = sets.filter("n_shingles > 0 and doc_id is not null")
     # Equal sets: every document points to the smallest with the same set.
     same = ["n_shingles", "d1", "d2"]
     first = full.groupBy(*same).agg(F.min("doc_id").alias("rep"))
-    reps = staged(full.join(first, same).select("doc_id", "rep", F.col("n_shingles").alias("n")).distinct(), "reps")
+    reps = staged(full.join(first, same).select("doc_id", "rep", F.col("n_shingles").alias("n"), "sketch").distinct(), "reps")
     own = reps.filter("doc_id != rep").select(F.col("rep").alias("src"), F.col("doc_id").alias("dst"))
-
-    hits = _shared_keys(docs, size, percent)
-    hits = staged(hits.join(reps, "doc_id").select("key", "pivot", "documents", "rep", "n").distinct(), "hits")
-    pivots = reps.select(F.col("doc_id").alias("pivot"), F.col("rep").alias("a"), F.col("n").alias("n_a"))
-    stars = hits.join(pivots.distinct(), "pivot").select("a", "n_a", F.col("rep").alias("b"), F.col("n").alias("n_b"))
-    tried = staged(_plausible(stars, percent), "stars")
-    links = staged(_verified(docs, tried, size, percent), "links")
-    ids = reps.select(F.col("rep").alias("node")).distinct()
-    parts = connected_components(ids, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-
-    # Keys whose documents are still in several components: compare across components.
-    placed = staged(hits.filter("documents > 2").join(parts, F.col("rep") == F.col("node"))
-                    .select("key", "rep", "n", "component"), "placed")
-    split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.expr("mode(component)").alias("main")).filter("low != high")
-             .select("key", "main"))
-    open_ = placed.join(split, "key")
-    left = open_.filter("component != main").select("key", F.col("rep").alias("x"), F.col("n").alias("n_x"),
-                                                    F.col("component").alias("c_x"))
-    right = open_.select("key", F.col("rep").alias("y"), F.col("n").alias("n_y"), F.col("component").alias("c_y"))
-    across = (left.join(right, "key").filter("c_x != c_y")
-              .filter(f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)")
-              .select(F.least("x", "y").alias("a"), F.expr("if(x < y, n_x, n_y)").alias("n_a"),
-                      F.greatest("x", "y").alias("b"), F.expr("if(x < y, n_y, n_x)").alias("n_b")))
-    rest = staged(_plausible(across, percent).join(tried, ["a", "b"], "left_anti"), "across")
-    more = _verified(docs, rest, size, percent)
-    edges = (links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(own))
+    nodes = reps.select(F.col("rep").alias("node")).distinct()
+
+    hits = staged(_shared_keys(docs, size, percent).join(reps.filter("doc_id = rep"), "doc_id")
+                  .select("key", "rep", "n", "sketch", "least").distinct(), "hits")
+    links, parts = None, nodes.withColumn("component", F.col("node"))
+    for number in range(ROUNDS):
+        main, open_ = _split_keys(hits, parts)
+        near = staged(_few_partners(main, open_, number, percent), "near")
+        found = staged(_verified(docs, near, size, percent), "links")
+        links = found if links is None else links.unionByName(found)
+        parts = staged(connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "parts")
+
+    main, open_ = _split_keys(hits, parts)
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("rep", "n", "least", "component")]
+    across = (open_.join(main, "key").filter("component != main").select("key", *side("x"))
+              .join(open_.select("key", *side("y")), "key").filter("component_x != component_y")
+              .filter(f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)"))
+    # A pair outside the main component meets twice at a key.
+    rest = (across.groupBy(F.least("rep_x", "rep_y").alias("a"), F.greatest("rep_x", "rep_y").alias("b"))
+            .agg(F.count(F.lit(1)).alias("keys"),
+                 F.min(F.least("least_x", "least_y")).alias("needed")).filter("keys >= needed").select("a", "b"))
+    more = _verified(docs, staged(rest, "across"), size, percent)
+    edges = links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(own)
     found = connected_components(reps.select(F.col("doc_id").alias("node")).distinct(), edges)
     return (sets.join(found, sets.doc_id == found.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def _split_keys(hits: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, main) of the keys found in several components, with the commonest one, and all rows of such keys."""
+    placed = staged(hits.join(parts, F.col("rep") == F.col("node")).drop("node"), "placed")
+    split = (placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
+             .filter("parts > 1").select("key", "main"))
+    main = staged(split, "split")
+    return main, placed.join(main.select("key"), "key", "left_semi")
+
+
+def _few_partners(main: DataFrame, open_: DataFrame, number: int, percent: int) -> DataFrame:
+    """Pairs (a, b): documents outside a key's main component with one inside, at most ``PARTNERS`` for each document."""
+    chance = F.xxhash64("rep", "key", F.lit(number))
+    pivots = (open_.join(main, "key").filter("component = main").groupBy("key")
+              .agg(F.max_by(F.struct("rep", "n", "sketch"), chance).alias("p")))
+    pairs = (open_.join(main, "key").filter("component != main").join(pivots, "key")
+             .filter(f"100 * least(n, p.n) >= {percent} * greatest(n, p.n) and bit_count(sketch ^ p.sketch) <= {SKETCH_BITS}")
+             .select("rep", F.col("p.rep").alias("other"), F.expr("bit_count(sketch ^ p.sketch)").alias("apart")).distinct())
+    nearest = Window.partitionBy("rep").orderBy("apart", F.xxhash64("rep", "other"))
+    return (pairs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= PARTNERS)
+            .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct())
+
+
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the smallest doc_id of every near-duplicate group, with all its columns.
 
@@ -101,28 +127,34 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
-def _plausible(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs a < b whose set sizes allow the similarity."""
-    return (pairs.filter("a != b").filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def _profiles(size: int):
+    """Arrow map: set size, an order-free 128-bit digest and a sketch of every document's shingles.
 
+    Bit i of the sketch is a random bit of the smallest hash in the i-th of 64 ranges.
+    """
+    edges, bits = np.arange(64, dtype=np.uint64) << np.uint64(58), np.arange(64, dtype=np.uint64)
 
-def _profiles(size: int):
-    """Arrow map: set size and an order-free 128-bit digest of every document's shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            rows = np.zeros((3, batch.num_rows), dtype=np.uint64)
+            rows = np.zeros((4, batch.num_rows), dtype=np.uint64)
             for i, words in hashed_words(texts_of(batch.column("text")), hasher):
                 found = shingles(words, size)
-                rows[:, i] = len(found), found.sum(dtype=np.uint64), mix(found ^ np.uint64(BASE)).sum(dtype=np.uint64)
+                again = mix(found ^ np.uint64(BASE))
+                rows[:3, i] = len(found), found.sum(), again.sum()
+                if len(found):
+                    at = np.searchsorted(found, edges)
+                    rows[3, i] = ((again[at % len(found)] & np.uint64(1)) << bits).sum()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(r.view(np.int64)) for r in rows)],
-                                             names=["doc_id", "n_shingles", "d1", "d2"])
+                                             names=["doc_id", "n_shingles", "d1", "d2", "sketch"])
     return run
 
 
 def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, doc_id, pivot, documents) of every index key that several documents have."""
+    """(key, doc_id, least) of every index key that several documents have.
+
+    Similar documents share at least the smaller ``least`` of the two.
+    """
     spark = docs.sparkSession
     docs = docs.filter("doc_id is not null")
     # Prefixes reach to about the lowest (1 - t) of a set's hashes; twice that range is counted.
@@ -146,29 +178,32 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
         hasher, table = WordHasher(), frequent.value
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            found, counts = [np.zeros(0, np.uint64)], np.zeros(len(ids), np.int64)
+            found, counts, least = [np.zeros(0, np.uint64)], np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int32)
             for i, words in hashed_words(texts_of(batch.column("text")), hasher):
-                found.append(prefix_keys(shingles(words, size), table, percent))
+                own, least[i] = prefix_keys(shingles(words, size), table, percent)
+                found.append(own)
                 counts[i] = len(found[-1])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
-                                              pa.array(np.repeat(ids, counts))], names=["key", "doc_id"])
+                                              pa.array(np.repeat(ids, counts)), pa.array(np.repeat(least, counts))],
+                                             names=["key", "doc_id", "least"])
 
-    rows = docs.mapInArrow(keys, "key long, doc_id long")
-    shared = (rows.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"),
-                                      F.count(F.lit(1)).alias("documents")).filter("pivot < last").drop("last"))
+    rows = docs.mapInArrow(keys, "key long, doc_id long, least int")
+    shared = (rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .filter("first < last").select("key"))
     return rows.join(shared, "key")
 
 
-def prefix_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of one shingle set; similar sets always have a key in common.
+def prefix_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """(keys, least) of one shingle set; similar sets share at least the smaller ``least`` of their keys.
 
     ``found`` is sorted and distinct, ``frequent`` sorted. Up to
     n - ceil(t n) shingles of a set may be missing in a similar one, so keys
-    are taken until that many missing shingles cannot spoil them all.
+    are taken until that many missing shingles cannot spoil them all. A
+    twentieth of the set goes on top if there are rare shingles left.
     """
     n = len(found)
     if not n:
-        return found
+        return found, 0
     need = n - (percent * n + 99) // 100 + 1
     common = np.zeros(n, dtype=bool)
     if len(frequent):
@@ -176,11 +211,12 @@ def prefix_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
         common = frequent[at] == found
     rare = found[~common]
     if len(rare) >= need:
-        return rare[:need]
+        keys = rare[:need + n // 20]
+        return keys, len(keys) - need + 1
     # Partners may be in the next band of sizes, which has other groups.
     largest = n * 100 // percent
     return np.unique(np.concatenate([rare, *(_pairs(found[common], need - len(rare), band)
-                                             for band in range(n.bit_length(), largest.bit_length() + 1))]))
+                                             for band in range(n.bit_length(), largest.bit_length() + 1))])), 1
 
 
 def _pairs(common: np.ndarray, need: int, band: int) -> np.ndarray:

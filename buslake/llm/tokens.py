@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
-PIECE = 1 << 20
+PIECE = 1 << 16
 GROUP = 1 << 21
 MASK = (1 << 64) - 1
 BASE = 0x5851F42D4C957F2D
@@ -36,10 +36,11 @@ class WordHasher:
     """Finds words (runs of bytes that are no separators) and hashes them with A-Z lower-cased."""
 
     def __init__(self, separators: bytes = SPACES):
-        self.inside = np.ones(256, dtype=bool)
-        self.inside[list(separators)] = False
-        self.codes = np.random.default_rng(11).integers(1, MASK, 256, dtype=np.uint64)
-        self.codes[65:91] = self.codes[97:123]
+        # Separators become 0. A zero byte in a text becomes 255, which UTF-8 never has.
+        fold = bytearray(range(256)).replace(b"\0", b"\xff").lower()
+        for b in separators:
+            fold[b] = 0
+        self.fold = bytes(fold)
         self.powers = _powers(BASE, PIECE)
         self.inverses = _powers(pow(BASE, -1, 1 << 64), PIECE)
 
@@ -52,20 +53,22 @@ class WordHasher:
         starts, ends, low, high, unscale = [], [], [], [], []
         carry, scale, inverse, before = 0, 1, 1, False
         for lo in range(0, len(data), PIECE):
-            part = data[lo:lo + PIECE]
-            inside = self.inside[part]
-            sums = np.cumsum(self.codes[part] * self.powers[:len(part)], dtype=np.uint64)
+            part = np.frombuffer(data[lo:lo + PIECE].tobytes().translate(self.fold), dtype=np.uint8)
+            inside = part != 0
+            sums = np.cumsum(part * self.powers[:len(part)])
             change = inside.copy()
             change[1:] ^= inside[:-1]
             change[0] ^= before
             at = np.flatnonzero(change)
-            so_far = np.where(at > 0, sums[at - 1], np.uint64(0)) * np.uint64(scale) + np.uint64(carry)
-            opens = inside[at]
+            so_far = sums[at - 1]
+            so_far[:np.count_nonzero(at[:1] == 0)] = 0
+            so_far = so_far * np.uint64(scale) + np.uint64(carry)
+            opens, closes = slice(int(before), None, 2), slice(1 - int(before), None, 2)  # they alternate
             starts.append(at[opens] + lo)
             low.append(so_far[opens])
             unscale.append(self.inverses[at[opens]] * np.uint64(inverse))
-            ends.append(at[~opens] + lo)
-            high.append(so_far[~opens])
+            ends.append(at[closes] + lo)
+            high.append(so_far[closes])
             carry = (carry + scale * int(sums[-1])) & MASK
             scale = scale * int(self.powers[len(part)]) & MASK
             inverse = inverse * int(self.inverses[len(part)]) & MASK
@@ -119,21 +122,23 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
         return words
     width = min(size, len(words))
     n = len(words) - width + 1
-    total = np.full(n, width, dtype=np.uint64)
-    for j in range(width):
-        total = total * np.uint64(BASE) + words[j:j + n]
-    return np.unique(mix(total))
+    total = words[:n] + np.uint64(width)
+    for j in range(1, width):
+        total *= np.uint64(BASE)
+        total += words[j:j + n]
+    total = mix(total)
+    total.sort()
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def span_hashes(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Hashes of the bytes between consecutive ``cuts`` (ascending); equal bytes hash alike anywhere."""
-    codes = np.random.default_rng(12).integers(1, MASK, 256, dtype=np.uint64)
     powers, inverses = _powers(BASE, PIECE), _powers(pow(BASE, -1, 1 << 64), PIECE)
     at_cut, unscale = np.zeros(len(cuts), np.uint64), np.zeros(len(cuts), np.uint64)
     carry, scale, inverse = 0, 1, 1
     for lo in range(0, len(data) + 1, PIECE):
         part = data[lo:lo + PIECE]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[part] * powers[:len(part)], dtype=np.uint64)])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part + np.uint64(1)) * powers[:len(part)])])
         a, b = np.searchsorted(cuts, (lo, lo + PIECE))
         at_cut[a:b] = sums[cuts[a:b] - lo] * np.uint64(scale) + np.uint64(carry)
         unscale[a:b] = inverses[cuts[a:b] - lo] * np.uint64(inverse)

@@ -38,9 +38,10 @@ def sentences(texts: list[bytes], hasher: WordHasher) -> Iterator[tuple]:
     for lo, data, bounds in grouped(texts):
         starts, ends, words = hasher.scan(data)
         found, stem = [words], np.zeros(len(words), dtype=np.uint64)
+        letters = np.frombuffer(hasher.fold, dtype=np.uint8).astype(np.uint64)
         for j in range(max(STEMS)):
             at = np.minimum(starts + j, len(data) - 1)
-            stem = stem * np.uint64(BASE) + np.where(starts + j < ends, hasher.codes[data[at]], np.uint64(0))
+            stem = stem * np.uint64(BASE) + np.where(starts + j < ends, letters[data[at]], np.uint64(0))
             if j + 1 in STEMS:
                 found.append(mix(stem))
         features = np.stack(found) & np.uint64(WEIGHTS - 1)

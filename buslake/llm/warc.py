@@ -74,7 +74,7 @@ def write_archives(pages: DataFrame, path: str, date: str, least: int = 0) -> No
         line("X-Payload-Length", F.col("payload_bytes")),
         line("Content-Length", F.when(revisit, 0).otherwise(F.col("payload_bytes"))), F.lit("\r\n"),
         F.when(revisit, "").otherwise(F.coalesce("html", F.lit(""))))
-    (pages.join(resolved, "page_id").select(record.alias("value")).hint("rebalance")
+    (pages.join(resolved, "page_id").select(record.alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 
 

@@ -68,11 +68,12 @@ def test_empty_table(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.sets(st.integers(1, 60), min_size=1), st.sets(st.integers(1, 60)), st.sets(st.integers(1, 60)),
+@given(st.sets(st.integers(1, 90), min_size=1), st.sets(st.integers(1, 90)), st.sets(st.integers(1, 90)),
        st.sampled_from([51, 60, 80, 85, 99]))
 def test_similar_sets_share_a_key(base, changed, frequent, percent):
     x, y = base, base ^ set(sorted(changed)[:len(base) // 4])
     if x == y or not y or 100 * len(x & y) < percent * len(x | y):
         return
     as_array = lambda s: np.array(sorted(s), dtype=np.uint64)
-    assert np.intersect1d(*(prefix_keys(as_array(s), as_array(frequent), percent) for s in (x, y))).size
+    (a, least_a), (b, least_b) = (prefix_keys(as_array(s), as_array(frequent), percent) for s in (x, y))
+    assert np.intersect1d(a, b).size >= min(least_a, least_b) >= 1
