@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from buslake.functions.documents import STRICT_JSON
+from buslake.functions.documents import STRICT_JSON, single_value
 
 # Address keys read from the answer, with the order in which they stand in for each other.
 STREET_KEYS = ["road", "pedestrian", "footway"]
@@ -28,7 +28,7 @@ def _first_filled(addr: Column, keys: list[str]) -> Column:
 def address_fields(response: Column | str) -> list[Column]:
     """The five address columns of a JSON answer, NULL when it has no address object."""
     resp = F.col(response) if isinstance(response, str) else response
-    addr = F.from_json(resp, ANSWER_SCHEMA, STRICT_JSON).getField("address")
+    addr = F.when(single_value(resp), F.from_json(resp, ANSWER_SCHEMA, STRICT_JSON)).getField("address")
     return [
         _first_filled(addr, STREET_KEYS).alias("endereco_logradouro"),
         _first_filled(addr, NEIGHBOURHOOD_KEYS).alias("endereco_bairro"),

@@ -68,7 +68,9 @@ def cover_cells(lat: Column | str, lon: Column | str, radius_m: float, cell_deg:
     lat, lon = _c(lat), _c(lon)
     ang = radius_m / EARTH_RADIUS_M
     dlat = math.degrees(ang)
-    top = F.least(F.abs(lat) + F.lit(dlat), F.lit(89.999))
+    # A latitude beyond a pole, such as a placeholder of 999, is an angle like any other.
+    folded = F.when(F.abs(lat) <= 90, F.abs(lat)).otherwise(F.degrees(F.abs(F.asin(F.sin(F.radians(lat))))))
+    top = F.least(folded + F.lit(dlat), F.lit(89.999))
     ratio = F.least(F.lit(1.0), F.lit(math.sin(ang)) / F.cos(F.radians(top)))
     dlon = F.degrees(F.asin(ratio))
     lat_cells = F.sequence(cell(lat - F.lit(dlat), cell_deg), cell(lat + F.lit(dlat), cell_deg))

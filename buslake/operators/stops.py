@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from buslake.functions.address import ADDRESS_COLUMNS, address_fields
 from buslake.functions.geo import coerce_coordinate
 from buslake.schemas import STOP_COLUMNS
+from buslake.session import cut_lineage
 
 
 def coerce_coordinates(stops: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def resolve_with_answers(coords: DataFrame, answers: DataFrame) -> DataFrame:
 
 def resolve_with_function(coords: DataFrame, resolver: Callable[[float, float], str | None],
                           lookups_per_task: int = 1000) -> DataFrame:
-    """Call ``resolver(lat, lon) -> JSON answer`` once per coordinate, in parallel tasks.
+    """Call ``resolver(lat, lon) -> JSON answer`` once per coordinate, in tasks of about ``lookups_per_task``.
 
     A lookup that raises gives a NULL answer and the job goes on. The number
     of partitions caps how many lookups run at once; store the result before
@@ -89,7 +90,8 @@ def resolve_with_function(coords: DataFrame, resolver: Callable[[float, float],
             yield pd.DataFrame({"stop_lat": pdf["stop_lat"], "stop_lon": pdf["stop_lon"],
                                 "response": answers})
 
-    pairs = coords.select("stop_lat", "stop_lon")
+    pairs = cut_lineage(coords.select("stop_lat", "stop_lon"))
+    pairs = pairs.repartition(max(1, -(-pairs.count() // lookups_per_task)))
     answered = pairs.mapInPandas(call, "stop_lat double, stop_lon double, response string")
     return answered.select("stop_lat", "stop_lon", *address_fields("response"))
 

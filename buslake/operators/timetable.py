@@ -11,7 +11,6 @@ from pyspark.sql.window import Window
 from buslake.functions.calendar import OTHER, calendar_day_type, day_flags
 from buslake.functions.clock import clock_seconds, departure_hour, is_clock, sequence_number
 from buslake.functions.geo import coerce_coordinate
-from buslake.operators.joins import join_dimension
 from buslake.schemas import PLAN_KEYS, ROUTE_COLUMNS
 
 
@@ -49,8 +48,7 @@ def trip_departures(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 
 def trip_day_types(trips: DataFrame, service_types: DataFrame) -> DataFrame:
     """Each trips row with its service's day type; unknown services get NULL."""
-    return join_dimension(trips, service_types, on="service_id", how="left",
-                          what="service day types")
+    return trips.join(service_types, "service_id", "left")
 
 
 def trips_with_hour(trips: DataFrame, stop_times: DataFrame,
@@ -85,7 +83,7 @@ def trip_routes(trips_hour: DataFrame, routes: DataFrame | None) -> DataFrame:
                                  F.lit(None).cast("string").alias("route_long_name"),
                                  F.lit(None).cast("int").alias("route_type"))
     attrs = _route_attributes(routes)
-    joined = join_dimension(trips_hour, attrs, on="route_id", how="left", what="routes")
+    joined = trips_hour.join(attrs, "route_id", "left")
     return joined.select(*cols, "route_short_name", "route_long_name", "route_type")
 
 

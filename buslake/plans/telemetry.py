@@ -21,7 +21,7 @@ from buslake.schemas import POSITIONS, SILVER, SUMMARY, SUMMARY_COLUMNS
 from buslake.session import cut_lineage, scratch_path
 from buslake.sources import snapshots as src
 from buslake.sources.storage import (overwrite_hours, overwrite_table, read_hours, read_table,
-                                     table_exists)
+                                     read_touched_hours, table_exists)
 
 log = logging.getLogger(__name__)
 
@@ -91,20 +91,20 @@ def rows_per_hour(positions: DataFrame) -> DataFrame:
 def refresh_summary(spark: SparkSession, silver_root: str, summary_root: str) -> DataFrame:
     """Rebuild the hourly summary from every stored position and replace the stored table.
 
-    Rows are stored in published order; empty input leaves the stored
+    It is stored by dt/hh, as ``merge_hours`` keeps it, each file in published order; empty input leaves the stored
     summary as it is.
     """
     positions = read_positions(spark, silver_root)
     if positions.isEmpty():
         log.warning("no stored positions under %s; summary left unchanged", silver_root)
     else:
-        overwrite_table(tel.summary_from_positions(positions), summary_root,
-                        order_by=tel.nulls_last(tel.HOURLY_ORDER))
+        overwrite_hours(tel.summary_from_positions(positions), summary_root,
+                        order_within=tel.nulls_last(tel.HOURLY_ORDER), whole=True)
     return read_summary(spark, summary_root)
 
 
 def read_summary(spark: SparkSession, summary_root: str) -> DataFrame:
-    return read_table(spark, summary_root, "hourly summary", schema=SUMMARY).select(*SUMMARY_COLUMNS)
+    return read_hourly_summary(spark, summary_root).select(*SUMMARY_COLUMNS)
 
 
 def publish_gold(spark: SparkSession, summary_root: str, gold_root: str) -> DataFrame:
@@ -121,7 +121,10 @@ def publish_gold(spark: SparkSession, summary_root: str, gold_root: str) -> Data
     for name, build in GOLD_TABLES.items():
         order = tel.PROFILE_ORDER if name == "perfil_operacao_periodo" else tel.HOURLY_ORDER
         path = f"{gold_root.rstrip('/')}/{name}"
-        overwrite_table(build(summary), path, order_by=tel.nulls_last(order))
+        if name in HOURLY_GOLD:
+            overwrite_hours(build(summary), path, order_within=tel.nulls_last(order), whole=True)
+        else:
+            overwrite_table(build(summary), path, order_by=tel.nulls_last(order))
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("linhas"))
                       .select(F.lit(name).alias("kpi"), "linhas"))
     return reduce(DataFrame.unionByName, counts)
@@ -140,7 +143,7 @@ def publish_gold_hours(spark: SparkSession, summary_root: str, gold_root: str, t
     which holds one row per line, direction, headsigns and hour.
     """
     summary = read_hourly_summary(spark, summary_root)
-    recent = summary.join(F.broadcast(touched.select("dt", "hh")), ["dt", "hh"], "left_semi")
+    recent = read_touched_hours(spark, summary_root, SUMMARY, "hourly summary", touched)
     for name in HOURLY_GOLD:
         overwrite_hours(GOLD_TABLES[name](recent), f"{gold_root.rstrip('/')}/{name}")
     overwrite_table(tel.kpi_period_profile(summary), f"{gold_root.rstrip('/')}/perfil_operacao_periodo",
@@ -148,12 +151,12 @@ def publish_gold_hours(spark: SparkSession, summary_root: str, gold_root: str, t
 
 
 def read_gold(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
-    """One Gold table, whether stored whole or by hour, with dt/hh read back as text."""
+    """One Gold table; those stored by hour get dt/hh back as text."""
     path = f"{gold_root.rstrip('/')}/{name}"
     if name not in HOURLY_GOLD:
         return read_table(spark, path, f"Gold table {name}")
     schema = GOLD_TABLES[name](spark.createDataFrame([], SUMMARY)).schema
-    return read_table(spark, path, f"Gold table {name}", schema=schema).select(*schema.fieldNames())
+    return read_hours(spark, path, schema, f"Gold table {name}")
 
 
 def export_latest(spark: SparkSession, snapshots: DataFrame | str, gold_root: str) -> DataFrame:
@@ -161,7 +164,7 @@ def export_latest(spark: SparkSession, snapshots: DataFrame | str, gold_root: st
 
     Fails when no file is a candidate at all.
     """
-    latest = snap.latest_per_collector(_landed(spark, snapshots))
+    latest = cut_lineage(snap.latest_per_collector(_landed(spark, snapshots)))
     if latest.isEmpty():
         raise RuntimeError("no landed snapshot file to publish as the latest snapshot")
     path = f"{gold_root.rstrip('/')}/{LATEST_FOLDER}"
@@ -205,9 +208,7 @@ def merge_hours(spark: SparkSession, update: DataFrame, silver_root: str, summar
     paths = new.select("path").distinct()
     merged = new
     if table_exists(spark, silver_root):
-        stored = (read_table(spark, silver_root, "Silver positions", schema=SILVER)
-                  .select(*SILVER.fieldNames())
-                  .join(F.broadcast(touched), ["dt", "hh"], "left_semi")
+        stored = (read_touched_hours(spark, silver_root, SILVER, "Silver positions", touched)
                   .join(paths, "path", "left_anti"))
         # Materialised before writing, since the write replaces the partitions just read.
         merged = cut_lineage(stored.unionByName(new))

@@ -44,12 +44,14 @@ def read_table(spark: SparkSession, path: str, what: str = "table",
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table can be resolved at ``path``."""
+    """False when ``path`` is missing or an empty folder; any other trouble in reading it is raised."""
     try:
         spark.read.parquet(path)
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as exc:
+        if is_missing_path(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
 
 
 def overwrite_table(df: DataFrame, path: str, order_by: list | None = None) -> None:
@@ -59,8 +61,8 @@ def overwrite_table(df: DataFrame, path: str, order_by: list | None = None) -> N
     df.write.mode("overwrite").parquet(path)
 
 
-def overwrite_hours(df: DataFrame, path: str, order_within: list | None = None) -> None:
-    """Write rows partitioned by ``dt``/``hh``, replacing only the hours that get rows.
+def overwrite_hours(df: DataFrame, path: str, order_within: list | None = None, whole: bool = False) -> None:
+    """Write rows partitioned by ``dt``/``hh``, replacing only the hours that get rows, or the ``whole`` table.
 
     A rebalance on the hour lets adaptive execution size the files: small
     hours are packed into one task each, and an hour larger than the
@@ -71,11 +73,29 @@ def overwrite_hours(df: DataFrame, path: str, order_within: list | None = None)
     if order_within:
         out = out.sortWithinPartitions("dt", "hh", *order_within)
     (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("dt", "hh")
         .parquet(path))
 
 
 def read_hours(spark: SparkSession, path: str, schema: StructType, what: str) -> DataFrame:
     """Read an hourly-partitioned table with ``dt``/``hh`` kept as the stored text."""
-    return read_table(spark, path, what, schema=schema).select(*schema.fieldNames())
+    return _with_empty_texts(read_table(spark, path, what, schema=schema)).select(*schema.fieldNames())
+
+
+def read_touched_hours(spark: SparkSession, path: str, schema: StructType, what: str, touched: DataFrame) -> DataFrame:
+    """The stored rows of the (dt, hh) in ``touched``, through partition pruning.
+
+    Hours with an empty text as dt or hh are stored as NULL partitions, which
+    a join on the keys would miss; they are read and matched apart.
+    """
+    stored = read_table(spark, path, what, schema=schema).select(*schema.fieldNames())
+    hours = F.broadcast(touched.select("dt", "hh"))
+    unnamed = F.col("dt").isNull() | F.col("hh").isNull()
+    return (stored.filter(~unnamed).join(hours, ["dt", "hh"], "left_semi")
+            .unionByName(_with_empty_texts(stored.filter(unnamed)).join(hours, ["dt", "hh"], "left_semi")))
+
+
+def _with_empty_texts(df: DataFrame) -> DataFrame:
+    """Spark stores an empty partition text as NULL; no stored row has a NULL dt or hh of its own."""
+    return df.withColumns({c: F.coalesce(c, F.lit("")) for c in ("dt", "hh")})
