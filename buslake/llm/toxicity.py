@@ -85,7 +85,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int =
     weights[-1] = BIAS
     if len(set(label)) < 2:
         return weights
-    both = [np.frombuffer(x, dtype=np.int32).reshape(2, -1) for x in rows.column("f").to_pylist()]
+    both = [np.frombuffer(x.as_buffer(), dtype=np.int32).reshape(2, -1) for x in rows.column("f")]
+    del rows
     return train(both, label, weights, rounds)
 
 
@@ -97,18 +98,30 @@ def train(features: list[np.ndarray], label: np.ndarray, weights: np.ndarray, ro
     toxic, bias, n = label == 1, float(weights[-1]), len(features)
     parts = [int(f[0].max(initial=-1)) + 1 for f in features]
     offset = np.cumsum([0, *parts])
-    support = np.bincount(np.concatenate([np.unique(f[1]) for f, y in zip(features, toxic) if y]), minlength=WEIGHTS)
-    kept = [f[:, support[f[1]] >= SUPPORT] for f in features]
-    sentence = np.concatenate([f[0] + o for f, o in zip(kept, offset)])
-    used, feature = np.unique(np.concatenate([f[1] for f in kept]), return_inverse=True)
+    support = np.zeros(WEIGHTS, dtype=np.int32)
+    for f, y in zip(features, toxic):
+        if y:
+            support[np.unique(f[1])] += 1
+    used = np.flatnonzero(support >= SUPPORT)
+    slot = np.full(WEIGHTS, -1, dtype=np.int32)
+    slot[used] = np.arange(len(used))
+    pairs = [np.stack([f[0] + np.int32(o), slot[f[1]]])[:, slot[f[1]] >= 0] for f, o in zip(features, offset)]
+    features.clear()
+    sentence, feature = np.concatenate(pairs, axis=1)
+    del pairs
+    steps = [slice(lo, lo + (1 << 20)) for lo in range(0, len(sentence), 1 << 20)]  # bounds what a round holds
     doc = np.repeat(np.arange(n), parts)
     w, seen = np.zeros(len(used)), np.full(len(used), 1e-8)
     for _ in range(rounds):
-        z = np.bincount(sentence, w[feature], offset[-1]) + bias
+        z = np.full(offset[-1], bias)
+        for s in steps:
+            z += np.bincount(sentence[s], w[feature[s]], offset[-1])
         total = np.bincount(doc, np.logaddexp(0, z), n)
         slope = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-9, 50)), 1.0)
         step = slope[doc] / (1 + np.exp(-z)) / n
-        gradient = np.bincount(feature, step[sentence], len(used))
+        gradient = np.zeros(len(used))
+        for s in steps:
+            gradient += np.bincount(feature[s], step[sentence[s]], len(used))
         seen += gradient ** 2
         rate = 0.5 / np.sqrt(seen)
         w -= rate * gradient
