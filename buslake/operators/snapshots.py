@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buslake.functions import documents as D
 from buslake.functions.timeparts import LOCAL_OFFSET_HOURS, epoch_micros_ntz
-from buslake.schemas import POSITION_COLUMNS, SNAPSHOT
+from buslake.schemas import LINE_OF_TEXTS, POSITION_COLUMNS, SNAPSHOT, VEHICLE
 from buslake.sources.snapshots import distinct_files, json_files
 
 
@@ -17,6 +17,26 @@ def _parsed(payload: str = "payload"):
     return doc, doc.isNotNull()
 
 
+def _lines(doc: Column, payload: str = "payload") -> Column:
+    """The lines of a parsed document, each element of ``l`` and ``vs`` on its own.
+
+    The parser gives up a whole array if one element has the wrong type. Only
+    documents where that shows are read again, element by element; an odd
+    element then is a line without vehicles or a vehicle without values.
+    """
+    def vehicles(line: Column) -> Column:
+        return F.transform(line.getField("vs"), lambda v: F.from_json(v, VEHICLE, D.STRICT_JSON))
+
+    def read(text: Column) -> Column:
+        line = F.from_json(text, LINE_OF_TEXTS, D.STRICT_JSON)
+        return line.withField("vs", vehicles(line))
+
+    lines = doc.getField("l")
+    complete = F.forall(lines, lambda line: line.getField("vs").isNotNull())
+    texts = D.parse_wrapped(payload, "struct<l:array<string>>").getField("l")
+    return F.when(complete, lines).when(doc.isNotNull(), F.transform(texts, read))
+
+
 def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     """``.json`` files whose text is exactly one JSON object, one row per path.
 
@@ -38,10 +58,10 @@ def flatten_documents(files: DataFrame, keep: list[str] | None = None) -> DataFr
     keep = keep or []
     doc, _ = _parsed()
     # No filter on the parsed document: an invalid file gives a NULL document,
-    # whose lines explode to nothing, so each payload is parsed exactly once.
-    lines = (files.select(*keep, "path", doc.alias("doc"))
+    # whose lines explode to nothing, so a regular payload is parsed exactly once.
+    lines = (files.select(*keep, "path", "payload", doc.alias("doc"))
              .select(*keep, "path", F.col("doc.hr").alias("hr"),
-                     F.explode(F.col("doc.l")).alias("line")))
+                     F.explode(_lines(F.col("doc"))).alias("line")))
     vehicles = lines.select(*keep, "path", "hr", "line.c", "line.sl", "line.lt0", "line.lt1",
                             F.explode("line.vs").alias("v"))
     return vehicles.select(
@@ -99,10 +119,11 @@ def quarantine(snapshots: DataFrame) -> DataFrame:
     Reasons, in order: not_json_file, empty, null_literal, invalid_json,
     not_object, no_partition, no_vehicles. Valid files never appear.
     """
-    files = distinct_files(snapshots.select("path", "payload"))
-    doc, valid = _parsed()
+    doc, _ = _parsed()
+    files = distinct_files(snapshots.select("path", "payload")).withColumn("doc", doc)
+    valid = F.col("doc").isNotNull()
     n_vehicles = F.aggregate(
-        F.coalesce(doc.getField("l"), F.array()), F.lit(0),
+        F.coalesce(_lines(F.col("doc")), F.array()), F.lit(0),
         lambda acc, line: acc + F.greatest(F.coalesce(F.size(line.getField("vs")), F.lit(0)),
                                            F.lit(0)))
     p, path = F.col("payload"), F.col("path")
@@ -135,7 +156,7 @@ def latest_per_collector(snapshots: DataFrame) -> DataFrame:
             .select("collector", F.col("m.path").alias("path"), F.col("m.modified_at").alias("modified_at")))
     # One row per collector: adaptive execution sees its measured size and broadcasts it.
     chosen = cands.select("path", "modified_at", "payload").join(best, ["path", "modified_at"], "inner")
-    return distinct_files(chosen.select("collector", "path", "modified_at", "payload"))
+    return chosen.select("collector", "path", "modified_at", "payload").distinct()
 
 
 def landing_lag(snapshots: DataFrame, late_after_s: int = 600,
@@ -145,7 +166,7 @@ def landing_lag(snapshots: DataFrame, late_after_s: int = 600,
     Delay is whole seconds from the collection time (local clock, moved to
     UTC) to the file's modification time.
     """
-    files = distinct_files(snapshots.select("path", "collected_at", "modified_at"))
+    files = snapshots.select("path", "collected_at", "modified_at").distinct()
     collected_utc_us = epoch_micros_ntz(
         F.col("collected_at") + F.make_dt_interval(F.lit(0), F.lit(offset_hours)))
     delay = F.expr("(unix_micros(modified_at) - collected_us) div 1000000")

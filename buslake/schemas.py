@@ -20,6 +20,8 @@ LINE = StructType([
     StructField("lt1", StringType()),
     StructField("vs", ArrayType(VEHICLE)),
 ])
+# A line whose vehicles are still JSON texts.
+LINE_OF_TEXTS = StructType([*LINE.fields[:-1], StructField("vs", ArrayType(StringType()))])
 SNAPSHOT = StructType([
     StructField("hr", StringType()),
     StructField("l", ArrayType(LINE)),

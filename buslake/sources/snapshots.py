@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from buslake.functions.documents import CATALOG_PATTERN, first_segment
+from buslake.session import scratch_path
 from buslake.sources.storage import MissingInputError, is_missing_path, read_table, table_exists
 
 
@@ -40,11 +41,18 @@ def scan_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
 def distinct_files(snapshots: DataFrame) -> DataFrame:
     """One row per path: rows sharing a path are exact copies of one landed file.
 
-    A keys-only distinct over the whole row plans as a hash aggregate with a
-    map-side partial step, so a file landed many times is reduced on every
-    executor before the shuffle, and no payload is ever sorted.
+    Paths that landed more than once are found from the path column alone and
+    stored, so Spark knows how few they are. Only their payloads are compared;
+    all other files go on straight from the scan, without a shuffle.
     """
-    return snapshots.distinct()
+    spark = snapshots.sparkSession
+    repeated = snapshots.groupBy(F.col("path").alias("repeated")).count().filter("count > 1").select("repeated")
+    store = scratch_path(spark, "repeated-files")
+    repeated.write.parquet(store)
+    repeated = spark.read.schema(repeated.schema).parquet(store)
+    same = F.col("path").eqNullSafe(F.col("repeated"))
+    return (snapshots.join(repeated, same, "left_anti")
+            .unionByName(snapshots.join(repeated, same, "left_semi").distinct()))
 
 
 def json_files(snapshots: DataFrame) -> DataFrame:
@@ -105,7 +113,7 @@ def catalog(snapshots: DataFrame) -> DataFrame:
     modification time; zero-byte files are excluded.
     """
     files = snapshots.filter(F.col("path").rlike(CATALOG_PATTERN) & (F.length("payload") > 0))
-    files = distinct_files(files.select("path", "modified_at"))
+    files = files.select("path", "modified_at").distinct()
     return files.select(
         first_segment("path").alias("collector"),
         "path",

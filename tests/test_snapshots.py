@@ -165,3 +165,21 @@ def test_landing_lag_boundaries(spark):
     r = snap.landing_lag(df).collect()
     assert [(x.collector, x.dt, x.arquivos, x.atrasados, x.atraso_max_s) for x in r] == \
         [("c1", "2026-03-02", 3, 2, 10800)]
+
+
+def test_odd_elements_cost_no_other_vehicle(spark):
+    """Made-up documents with elements of the wrong type inside ``l`` and ``vs``."""
+    texts = {"vs": '{"hr":"1","l":[{"c":"A","vs":[{"p":1,"py":-23.5},"x",{"p":"2"}]},{"c":"B","vs":[{"p":3}]}]}',
+             "l": '{"hr":"1","l":[7,{"c":"A","sl":2,"vs":[{"p":1}]},null]}',
+             "none": '{"hr":"1","l":[{"c":"A","vs":null},{"c":"B","vs":[{"p":4}]}]}',
+             "junk": '{"hr":"1","l":[7,{"c":"A","vs":[{"p":1}]}]} junk'}
+    files = spark.createDataFrame([(f"c/dt=d/hh=1/{k}.json", t) for k, t in texts.items()], "path string, payload string")
+    got = sorted((r.path.split("/")[-1], r.cod_linha, r.prefixo or "", r.lat) for r in snap.flatten_positions(files).collect())
+    assert got == [("l.json", "A", "1", None), ("none.json", "B", "4", None), ("vs.json", "A", "", None),
+                   ("vs.json", "A", "1", -23.5), ("vs.json", "A", "2", None), ("vs.json", "B", "3", None)]
+
+
+def test_only_repeated_files_are_compared(spark):
+    rows = [("a", "1"), ("a", "1"), ("b", "2"), (None, "3"), (None, "3"), ("c", None)]
+    files = spark.createDataFrame(rows, "path string, payload string")
+    assert sorted(map(str, (tuple(r) for r in src.distinct_files(files).collect()))) == sorted(map(str, set(rows)))
