@@ -19,6 +19,10 @@ Large groups of copies never become all pairs. Equal sets are merged first.
 Then some rounds compare each document with a few others of its keys, which
 joins a group into one component however large it is. Only documents whose
 components still differ after that are all compared with each other.
+
+Before texts are compared, a bitmap filter drops pairs that cannot be similar.
+Every shingle flips one of 256 bits of its document. Two documents' bits differ
+in at most as many places as their sets do, so the filter loses no link.
 """
 
 from __future__ import annotations
@@ -44,6 +48,8 @@ FREQUENT_TABLE = 1 << 20
 # Rounds of comparing with few others, how many those are, and how many of the 64 bits of two
 # sketches may differ for it. They only decide what is compared early, not what is found.
 ROUNDS, PARTNERS, SKETCH_BITS = 3, 12, 16
+# The 256 parity bits of a document.
+PARITY = ["p0", "p1", "p2", "p3"]
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -59,30 +65,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = staged(docs.mapInArrow(_profiles(size), "doc_id long, n_shingles long, d1 long, d2 long, sketch long"), "sets")
+    profile = ["doc_id", "n_shingles", "d1", "d2", "sketch", *PARITY]
+    sets = staged(docs.mapInArrow(_profiles(size, profile), ", ".join(f"{c} long" for c in profile)), "sets")
     full = sets.filter("n_shingles > 0 and doc_id is not null")
     # Equal sets: every document points to the smallest with the same set.
     same = ["n_shingles", "d1", "d2"]
     first = full.groupBy(*same).agg(F.min("doc_id").alias("rep"))
-    reps = staged(full.join(first, same).select("doc_id", "rep", F.col("n_shingles").alias("n"), "sketch").distinct(), "reps")
+    reps = staged(full.join(first, same).select("doc_id", "rep", F.col("n_shingles").alias("n"), "sketch", *PARITY).distinct(), "reps")
     own = reps.filter("doc_id != rep").select(F.col("rep").alias("src"), F.col("doc_id").alias("dst"))
     nodes = reps.select(F.col("rep").alias("node")).distinct()
+    marks = reps.filter("doc_id = rep").select("rep", "n", *PARITY)
 
     hits = staged(_shared_keys(docs, size, percent).join(reps.filter("doc_id = rep"), "doc_id")
                   .select("key", "rep", "n", "sketch", "least").distinct(), "hits")
     links, parts = None, nodes.withColumn("component", F.col("node"))
     for number in range(ROUNDS):
         main, open_ = _split_keys(hits, parts)
-        near = staged(_few_partners(main, open_, number, percent), "near")
+        near = staged(_plausible(_few_partners(main, open_, number, percent), marks, percent), "near")
         found = staged(_verified(docs, near, size, percent), "links")
         links = found if links is None else links.unionByName(found)
         parts = staged(connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "parts")
 
     main, open_ = _split_keys(hits, parts)
-    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("rep", "n", "least", "component")]
+    open_ = staged(open_.drop("sketch").join(marks, ["rep", "n"]), "open")
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("rep", "n", "least", "component", *PARITY)]
     across = (open_.join(main, "key").filter("component != main").select("key", *side("x"))
               .join(open_.select("key", *side("y")), "key").filter("component_x != component_y")
-              .filter(f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)"))
+              .filter(_may_be_similar("x", "y", percent)))
     # A pair outside the main component meets twice at a key.
     rest = (across.groupBy(F.least("rep_x", "rep_y").alias("a"), F.greatest("rep_x", "rep_y").alias("b"))
             .agg(F.count(F.lit(1)).alias("keys"),
@@ -117,6 +126,19 @@ def _few_partners(main: DataFrame, open_: DataFrame, number: int, percent: int)
             .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct())
 
 
+def _may_be_similar(a: str, b: str, percent: int) -> str:
+    """False only for pairs whose set sizes or parity bits rule the similarity out."""
+    apart = " + ".join(f"bit_count({p}_{a} ^ {p}_{b})" for p in PARITY)
+    return (f"100 * least(n_{a}, n_{b}) >= {percent} * greatest(n_{a}, n_{b})"
+            f" and {100 + percent} * ({apart}) <= {100 - percent} * (n_{a} + n_{b})")
+
+
+def _plausible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that the bitmap filter leaves."""
+    side = lambda x: marks.select(F.col("rep").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", *PARITY)))
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(_may_be_similar("a", "b", percent)).select("a", "b").distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the smallest doc_id of every near-duplicate group, with all its columns.
 
@@ -127,8 +149,14 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
-def _profiles(size: int):
-    """Arrow map: set size, an order-free 128-bit digest and a sketch of every document's shingles.
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """256 bits as four numbers; every hash flips one bit."""
+    flips = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
+
+
+def _profiles(size: int, names: list[str]):
+    """Arrow map: set size, an order-free 128-bit digest, a sketch and the parity bits of every document's shingles.
 
     Bit i of the sketch is a random bit of the smallest hash in the i-th of 64 ranges.
     """
@@ -137,16 +165,16 @@ def _profiles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            rows = np.zeros((4, batch.num_rows), dtype=np.uint64)
+            rows = np.zeros((len(names) - 1, batch.num_rows), dtype=np.uint64)
             for i, words in hashed_words(texts_of(batch.column("text")), hasher):
                 found = shingles(words, size)
                 again = mix(found ^ np.uint64(BASE))
                 rows[:3, i] = len(found), found.sum(), again.sum()
+                rows[4:, i] = parity(again)
                 if len(found):
                     at = np.searchsorted(found, edges)
                     rows[3, i] = ((again[at % len(found)] & np.uint64(1)) << bits).sum()
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(r.view(np.int64)) for r in rows)],
-                                             names=["doc_id", "n_shingles", "d1", "d2", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(r.view(np.int64)) for r in rows)], names=names)
     return run
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from buslake.llm.ngram_join import drop_near_duplicates, near_duplicates, prefix_keys
+from buslake.llm.ngram_join import drop_near_duplicates, near_duplicates, parity, prefix_keys
 
 
 def brute_force(rows, size, percent):
@@ -77,3 +77,10 @@ def test_similar_sets_share_a_key(base, changed, frequent, percent):
     as_array = lambda s: np.array(sorted(s), dtype=np.uint64)
     (a, least_a), (b, least_b) = (prefix_keys(as_array(s), as_array(frequent), percent) for s in (x, y))
     assert np.intersect1d(a, b).size >= min(least_a, least_b) >= 1
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.sets(st.integers(0, 2**64 - 1)), st.sets(st.integers(0, 2**64 - 1)))
+def test_parity_bits_differ_at_most_as_often_as_the_sets(x, y):
+    bits = [parity(np.array(sorted(s), dtype=np.uint64)) for s in (x, y)]
+    assert sum(int(b).bit_count() for b in bits[0] ^ bits[1]) <= len(x ^ y)
