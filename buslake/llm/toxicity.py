@@ -76,18 +76,25 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int =
                     pairs = np.unique(np.stack([np.tile(sentence[a:b], len(found)), found[:, a:b].ravel()]), axis=1)
                     out.append((pairs[0] - (pairs[0, 0] if b > a else 0)).astype(np.int32).tobytes()
                                + pairs[1].astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(out, pa.binary())], names=["label", "f"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(out, pa.binary())],
+                                             names=["doc_id", "label", "f"])
+
+    def model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(i.as_py(), y.as_py(), np.frombuffer(f.as_buffer(), dtype=np.int32).reshape(2, -1))
+                for batch in batches for i, y, f in zip(*batch.columns)]
+        rows.sort(key=lambda row: row[:2])  # reruns add up in the same order
+        label, both = np.array([row[1] for row in rows]), [row[2] for row in rows]
+        del rows
+        if len(set(label)) == 2:
+            yield pa.RecordBatch.from_arrays([pa.array([train(both, label, weights, rounds).tobytes()], pa.binary())],
+                                             names=["weights"])
 
-    # The join sends no more than 2 * sample ids to the executors.
-    rows = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(features, "label int, f binary").toArrow()
-    label = rows.column("label").to_numpy()
     weights = np.zeros(WEIGHTS + 1, dtype=np.float32)
     weights[-1] = BIAS
-    if len(set(label)) < 2:
-        return weights
-    both = [np.frombuffer(x.as_buffer(), dtype=np.int32).reshape(2, -1) for x in rows.column("f")]
-    del rows
-    return train(both, label, weights, rounds)
+    # The join sends no more than 2 * sample ids to the executors, and one task trains on that sample.
+    rows = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(features, "doc_id long, label int, f binary")
+    fitted = rows.repartition(1).mapInArrow(model, "weights binary").collect()
+    return np.frombuffer(fitted[0].weights, dtype=np.float32) if fitted else weights
 
 
 def train(features: list[np.ndarray], label: np.ndarray, weights: np.ndarray, rounds: int) -> np.ndarray:
