@@ -72,7 +72,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     same = ["n_shingles", "d1", "d2"]
     first = full.groupBy(*same).agg(F.min("doc_id").alias("rep"))
     reps = staged(full.join(first, same).select("doc_id", "rep", F.col("n_shingles").alias("n"), "sketch", *PARITY).distinct(), "reps")
-    own = reps.filter("doc_id != rep").select(F.col("rep").alias("src"), F.col("doc_id").alias("dst"))
     nodes = reps.select(F.col("rep").alias("node")).distinct()
     marks = reps.filter("doc_id = rep").select("rep", "n", *PARITY)
 
@@ -84,7 +83,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         near = staged(_plausible(_few_partners(main, open_, number, percent), marks, percent), "near")
         found = staged(_verified(docs, near, size, percent), "links")
         links = found if links is None else links.unionByName(found)
-        parts = staged(connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "parts")
+        last = number == ROUNDS - 1
+        parts = staged(connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+                       if last else _nearby(nodes, links), "parts")
 
     main, open_ = _split_keys(hits, parts)
     open_ = staged(open_.drop("sketch").join(marks, ["rep", "n"]), "open")
@@ -97,7 +98,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             .agg(F.count(F.lit(1)).alias("keys"),
                  F.min(F.least("least_x", "least_y")).alias("needed")).filter("keys >= needed").select("a", "b"))
     more = _verified(docs, staged(rest, "across"), size, percent)
-    edges = links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(own)
+    # What is known so far is one star for each component, which takes few rounds more.
+    edges = (reps.join(parts, F.col("rep") == F.col("node")).select(F.col("component").alias("src"), F.col("doc_id").alias("dst"))
+             .unionByName(more.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
     found = connected_components(reps.select(F.col("doc_id").alias("node")).distinct(), edges)
     return (sets.join(found, sets.doc_id == found.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
@@ -107,12 +110,25 @@ def _split_keys(hits: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame
     """(key, main) of the keys found in several components, with the commonest one, and all rows of such keys."""
     placed = staged(hits.join(parts, F.col("rep") == F.col("node")).drop("node"), "placed")
     split = (placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
+             .groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("n", -F.col("component"))).alias("main"))
              .filter("parts > 1").select("key", "main"))
     main = staged(split, "split")
     return main, placed.join(main.select("key"), "key", "left_semi")
 
 
+def _nearby(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component) with the smallest node within two links.
+
+    Much cheaper than whole components. Nodes that get the same one are
+    connected, so they need no comparison; connected nodes may still differ.
+    """
+    ways = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("a").alias("other")))
+    first = ways.groupBy("node").agg(F.min("other").alias("m")).select(F.col("node").alias("other"), F.least("node", "m").alias("m"))
+    second = ways.join(first, "other").groupBy("node").agg(F.min("m").alias("m"))
+    return nodes.join(second, "node", "left").select("node", F.coalesce("m", "node").alias("component"))
+
+
 def _few_partners(main: DataFrame, open_: DataFrame, number: int, percent: int) -> DataFrame:
     """Pairs (a, b): documents outside a key's main component with one inside, at most ``PARTNERS`` for each document."""
     chance = F.xxhash64("rep", "key", F.lit(number))
@@ -215,7 +231,7 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                               pa.array(np.repeat(ids, counts)), pa.array(np.repeat(least, counts))],
                                              names=["key", "doc_id", "least"])
 
-    rows = docs.mapInArrow(keys, "key long, doc_id long, least int")
+    rows = staged(docs.mapInArrow(keys, "key long, doc_id long, least int"), "keys")
     shared = (rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .filter("first < last").select("key"))
     return rows.join(shared, "key")
