@@ -47,7 +47,7 @@ FREQUENT = 16
 FREQUENT_TABLE = 1 << 20
 # Rounds of comparing with few others, how many those are, and how many of the 64 bits of two
 # sketches may differ for it. They only decide what is compared early, not what is found.
-ROUNDS, PARTNERS, SKETCH_BITS = 3, 12, 16
+ROUNDS, PARTNERS, SKETCH_BITS = 2, 12, 16
 # The 256 parity bits of a document.
 PARITY = ["p0", "p1", "p2", "p3"]
 
