@@ -1,11 +1,13 @@
 """License notices in texts: an exact set-similarity join with notice templates.
 
 A line matches a template if it holds at least ``threshold`` of the template's
-distinct words. Words are ordered by how many documents have them, rare ones
-first. A matching line must have one of a template's first few words, so only
-these are joined (prefix filter); lines with too few template words are never
-candidates (length filter), and where in both orders the shared word stands
-bounds what can still match (positional filter). Candidates are verified.
+distinct words; so does a run of as many words as the template has, wherever
+lines break in it. Such runs are looked for in overlapping blocks of words.
+Words are ordered by how many documents have them, rare ones first. A matching
+line or block must have one of a template's first few words, so only these are
+joined (prefix filter); those with too few template words are never candidates
+(length filter), and where in both orders the shared word stands bounds what
+can still match (positional filter). Candidates are verified.
 """
 
 from __future__ import annotations
@@ -46,22 +48,24 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8)
     Gives doc_id, n_words, n_base (places of ``PHRASES``), first_word and
     last_word (the smallest and largest word number where one starts),
     base_labels, labels (with those of matching ``templates``) and score: the
-    highest share of a template found in a line, 1 for a phrase, else 0.
+    highest share of a template found in a line or run of words, 1 for a phrase, else 0.
     Labels are sorted and comma-joined. NULL and empty texts have no words.
     Repeated rows are judged each. Other columns are ignored.
     """
     spark = docs.sparkSession
     notices = (spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(templates)],
                                      "template int, label string, text string")
-               .select("template", "label", F.array_distinct(words_of(F.col("text"))).alias("wanted"))
+               .select("template", "label", F.array_distinct(words_of(F.col("text"))).alias("wanted"),
+                       F.size(words_of(F.col("text"))).alias("length"))
                .withColumn("need", F.ceil(F.size("wanted") * threshold).cast("int")))
     # The templates are part of the call: their words fit into the plan.
-    rows = notices.select("wanted", "need").collect()
-    vocabulary = F.array(*map(F.lit, sorted({w for r in rows for w in r.wanted})))
-    least = min(r.need for r in rows)
+    rows = notices.select("wanted", "need", "length").collect()
+    template_words = sorted({w for r in rows for w in r.wanted})
+    vocabulary = F.array(*map(F.lit, template_words))
+    least, longest = min(r.need for r in rows), max(r.length for r in rows)
 
     base = docs.select("doc_id", "text", words_of(F.col("text")).alias("words"))
-    base = base.select("doc_id", "text", F.size("words").cast("long").alias("n_words"),
+    base = base.select("doc_id", "text", "words", F.size("words").cast("long").alias("n_words"),
                        F.array_intersect("words", vocabulary).alias("known"),
                        # Two blanks between words, so that neighbouring phrases share none.
                        F.concat(F.lit(" "), F.array_join("words", "  "), F.lit(" ")).alias("padded"))
@@ -78,28 +82,41 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8)
     # Template words of every line that has enough of them.
     lines = F.filter(F.transform(F.split("text", r"[\r\n]+"), lambda x: F.array_intersect(words_of(x), vocabulary)),
                      lambda x: F.size(x) >= least)
+    # Blocks of twice the longest template, one starting every ``longest`` words, hold every run
+    # of that length. Words of no template are blank. The outer array binds the words once.
+    marked = F.transform("words", lambda w: F.when(w.isin(template_words), w).otherwise(""))
+    blocks = F.flatten(F.transform(F.array(marked), lambda all_words: F.filter(
+        F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_words), F.lit(1)), F.lit(longest)),
+                    lambda i: F.slice(all_words, i, 2 * longest)),
+        lambda x: F.size(F.array_remove(F.array_distinct(x), "")) >= least)))
     judged = staged(base.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", "known",
         reduce(Column.__add__, places).alias("n_base"), F.least(*firsts).alias("first_word"),
         F.greatest(*lasts).alias("last_word"), F.array_compact(F.array(*labels)).alias("phrases"),
-        F.when(F.size("known") >= least, lines).alias("lines")), "licenses")
+        F.when(F.size("known") >= least, lines).alias("lines"),
+        F.when(F.size("known") >= least, blocks).alias("blocks")), "licenses")
 
     # Rarest first, then words that no document has; no more rows than the templates have words.
     counted = judged.select(F.explode("known").alias("word")).groupBy("word").count().collect()
     documents = {r.word: r["count"] for r in counted}
-    order = F.array(*map(F.lit, sorted({w for r in rows for w in r.wanted}, key=lambda w: (documents.get(w, 0), w))))
+    order = F.array(*map(F.lit, sorted(template_words, key=lambda w: (documents.get(w, 0), w))))
     ordered = notices.withColumn("wanted", F.array_intersect(order, "wanted"))
     prefix = ordered.select("*", F.explode(F.expr("slice(wanted, 1, size(wanted) - need + 1)")).alias("word"))
-    blocks = judged.select("row", F.explode("lines").alias("line")).distinct() \
-        .select("row", F.array_intersect(order, "line").alias("line"))
+    parts = (judged.select("row", F.lit(True).alias("whole"), F.explode("lines").alias("part"))
+             .unionByName(judged.select("row", F.lit(False).alias("whole"), F.explode("blocks").alias("part"))).distinct()
+             .withColumn("line", F.array_intersect(order, "part")))
     after = F.least(F.size("line") - F.array_position("line", F.col("word")),
                     F.size("wanted") - F.array_position("wanted", F.col("word")))
-    shared = F.size(F.array_intersect("line", "wanted"))
-    matches = (blocks.select("row", "line", F.explode("line").alias("word")).join(prefix, "word")
-               .filter((F.size("line") >= F.col("need")) & (after + 1 >= F.col("need"))).filter(shared >= F.col("need"))
-               .groupBy("row").agg(F.collect_set("label").alias("notices"), F.max(shared / F.size("wanted")).alias("best")))
+    shared = lambda words: F.size(F.array_intersect(words, "wanted"))
+    # A line counts as a whole, a block by its best run of the template's length.
+    best = F.when(F.col("whole"), shared("part")).otherwise(F.array_max(F.transform(
+        F.sequence(F.lit(1), F.size("part")), lambda i: shared(F.slice("part", i, F.col("length"))))))
+    matches = (parts.select("row", "whole", "part", "line", F.explode("line").alias("word")).join(prefix, "word")
+               .filter((F.size("line") >= F.col("need")) & (after + 1 >= F.col("need"))).filter(shared("line") >= F.col("need"))
+               .withColumn("held", best).filter(F.col("held") >= F.col("need"))
+               .groupBy("row").agg(F.collect_set("label").alias("notices"), F.max(F.col("held") / F.size("wanted")).alias("best")))
     joined = lambda c: F.array_join(F.array_sort(F.array_distinct(c)), ",")
-    return (judged.drop("lines", "known").join(matches, "row", "left")
+    return (judged.drop("lines", "blocks", "known").join(matches, "row", "left")
             .select("doc_id", "n_words", F.col("n_base").cast("long").alias("n_base"), "first_word", "last_word",
                     joined(F.col("phrases")).alias("base_labels"),
                     joined(F.concat("phrases", F.coalesce("notices", F.array().cast("array<string>")))).alias("labels"),

@@ -9,6 +9,9 @@ TEXTS = [
     "x\nLicensed under: the Apache License (Version 2.0)!\ny", "cc by cc by-nc", "licensed under the general gnu public, version 3",
     "released the mit under", "released\nthe mit\nunder license", "LICENSED UNDER CC BY-NC 4.0.", "É MIT License é",
     "smit license", "word " * 200000 + "apache license", "Permission granted, free of charge, to any person obtaining a copy of this software is hereby",
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+    "x " * 25 + "\n * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+    "Licensed\r\nunder\nthe\nApache\nLicense,\nVersion\n2.0", "released " + "x\n" * 9 + "under the mit",
 ]
 
 
@@ -24,10 +27,11 @@ def by_hand(text):
         at = [i for i in range(len(own)) if own[i:i + len(p)] == p]
         starts += at
         base |= {label} if at else set()
-    for line in re.split(r"[\r\n]+", text or ""):
-        for label, template in TEMPLATES:
-            wanted = set(words(template))
-            share = len(wanted & set(words(line))) / len(wanted)
+    lines = [words(line) for line in re.split(r"[\r\n]+", text or "")]
+    for label, template in TEMPLATES:
+        wanted, length = set(words(template)), len(words(template))
+        for part in lines + [own[i:i + length] for i in range(len(own))]:
+            share = len(wanted & set(part)) / len(wanted)
             if share >= 0.8:
                 found.add(label)
                 best = max(best, share)
@@ -35,6 +39,14 @@ def by_hand(text):
             ",".join(sorted(base | found)), 1.0 if base else best)
 
 
+def test_finds_notices_that_lines_break(spark):
+    docs = spark.createDataFrame([
+        (1, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided"),
+        (2, "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL")],
+        "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in find_licenses(docs).collect()} == {1: "bsd", 2: "mpl-2.0"}
+
+
 def test_equals_plain_reading(spark):
     docs = spark.createDataFrame([(i, t, "z") for i, t in enumerate(TEXTS)] + [(None, "mit license", "z")],
                                  "doc_id long, text string, labels string")
