@@ -7,11 +7,14 @@ Words are ordered by how many documents have them, rare ones first. A matching
 line or block must have one of a template's first few words, so only these are
 joined (prefix filter); those with too few template words are never candidates
 (length filter), and where in both orders the shared word stands bounds what
-can still match (positional filter). Candidates are verified.
+can still match (positional filter). Candidates are verified; they must have
+the template's words that its label names, such as the version number, and
+none that only a more specific template has.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +45,20 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), NO_WORD), "")
 
 
+def _telling_words(templates) -> list[tuple[list[str], list[str]]]:
+    """For each template, the words that a match must have and those it must not have.
+
+    It must have the words of the label, but for the 0 of versions such as 2.0,
+    which notices often leave out. It must not have what another label's
+    template adds to all of this one's words.
+    """
+    split = lambda text: {w for w in re.split(NO_WORD, text.translate(str.maketrans(UPPER, LOWER))) if w}
+    words = [(label, split(text)) for label, text in templates]
+    return [(sorted(own & split(label) - {"0"}),
+             sorted({w for other, more in words if other != label and own < more for w in more - own}))
+            for label, own in words]
+
+
 def find_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """License phrases and notices in every row of ``docs`` (doc_id, text).
 
@@ -53,9 +70,10 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8)
     Repeated rows are judged each. Other columns are ignored.
     """
     spark = docs.sparkSession
-    notices = (spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(templates)],
-                                     "template int, label string, text string")
-               .select("template", "label", F.array_distinct(words_of(F.col("text"))).alias("wanted"),
+    notices = (spark.createDataFrame([(i, *template, *telling) for i, (template, telling)
+                                      in enumerate(zip(templates, _telling_words(templates)))],
+                                     "template int, label string, text string, required array<string>, barred array<string>")
+               .select("template", "label", "required", "barred", F.array_distinct(words_of(F.col("text"))).alias("wanted"),
                        F.size(words_of(F.col("text"))).alias("length"))
                .withColumn("need", F.ceil(F.size("wanted") * threshold).cast("int")))
     # The templates are part of the call: their words fit into the plan.
@@ -108,9 +126,11 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8)
     after = F.least(F.size("line") - F.array_position("line", F.col("word")),
                     F.size("wanted") - F.array_position("wanted", F.col("word")))
     shared = lambda words: F.size(F.array_intersect(words, "wanted"))
+    told = lambda words: F.when((F.size(F.array_except("required", words)) == 0) & ~F.arrays_overlap(words, "barred"),
+                                shared(words)).otherwise(0)
     # A line counts as a whole, a block by its best run of the template's length.
-    best = F.when(F.col("whole"), shared("part")).otherwise(F.array_max(F.transform(
-        F.sequence(F.lit(1), F.size("part")), lambda i: shared(F.slice("part", i, F.col("length"))))))
+    best = F.when(F.col("whole"), told(F.col("part"))).otherwise(F.array_max(F.transform(
+        F.sequence(F.lit(1), F.size("part")), lambda i: told(F.slice("part", i, F.col("length"))))))
     matches = (parts.select("row", "whole", "part", "line", F.explode("line").alias("word")).join(prefix, "word")
                .filter((F.size("line") >= F.col("need")) & (after + 1 >= F.col("need"))).filter(shared("line") >= F.col("need"))
                .withColumn("held", best).filter(F.col("held") >= F.col("need"))

@@ -12,9 +12,17 @@ TEXTS = [
     "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
     "x " * 25 + "\n * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
     "Licensed\r\nunder\nthe\nApache\nLicense,\nVersion\n2.0", "released " + "x\n" * 9 + "under the mit",
+    "Licensed under the GNU General Public License, version 3\nLicensed under the Apache License, Version 2.0",
+    "Licensed under CC BY 4.0, images licensed under CC BY-NC 4.0", "Licensed under the Apache License, Version 2",
+    "Licensed under CC BY-NC 3.0", "Released under the Apache License",
 ]
 
 
+# What notices with these labels must and must not say.
+TELLING = {"mit": ("mit", ""), "apache-2.0": ("apache 2", ""), "gpl-3.0": ("3", ""), "gpl-2.0": ("2", ""),
+           "cc-by-nc-4.0": ("cc by nc 4", ""), "cc-by-4.0": ("cc by 4", "nc"), "mpl-2.0": ("2", ""), "bsd": ("", "")}
+
+
 def words(text):
     lowered = re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
@@ -30,9 +38,10 @@ def by_hand(text):
     lines = [words(line) for line in re.split(r"[\r\n]+", text or "")]
     for label, template in TEMPLATES:
         wanted, length = set(words(template)), len(words(template))
+        must, never = (set(x.split()) for x in TELLING[label])
         for part in lines + [own[i:i + length] for i in range(len(own))]:
             share = len(wanted & set(part)) / len(wanted)
-            if share >= 0.8:
+            if share >= 0.8 and must & wanted <= set(part) and not never & set(part):
                 found.add(label)
                 best = max(best, share)
     return (len(own), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
@@ -47,6 +56,15 @@ def test_finds_notices_that_lines_break(spark):
     assert {r.doc_id: r.labels for r in find_licenses(docs).collect()} == {1: "bsd", 2: "mpl-2.0"}
 
 
+def test_tells_versions_apart(spark):
+    docs = spark.createDataFrame([
+        (1, "This work is licensed under the GNU General Public License, version 3."), (2, "Licensed under CC BY-NC 4.0."),
+        (3, "Licensed under the GNU General Public License, version 2"), (4, "Licensed under CC BY 4.0")],
+        "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in find_licenses(docs).collect()} == {
+        1: "gpl,gpl-3.0", 2: "cc-by,cc-by-nc-4.0", 3: "gpl,gpl-2.0", 4: "cc-by,cc-by-4.0"}
+
+
 def test_equals_plain_reading(spark):
     docs = spark.createDataFrame([(i, t, "z") for i, t in enumerate(TEXTS)] + [(None, "mit license", "z")],
                                  "doc_id long, text string, labels string")
