@@ -23,8 +23,14 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 OCTETS = r"^0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})(?:\.0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})){3}$"
-# Tokens that may be identifiers: six characters or more, with a digit early on.
-TOKEN = r"(?:\G|(?<![A-Za-z0-9@_+./:#-]))(?=[A-Za-z@_+./:#-]{0,32}[0-9])[A-Za-z0-9@_+./:#-]{6,}+"
+# A group of digits or capitals in an identifier written in groups, such as (743) 555-3824.
+GROUP = r"(?:\([0-9]{1,8}\)(?=[\x20-]?[0-9])|(?=[A-Z@_./:#-]{0,32}[0-9])[A-Z0-9@_./:#-]++(?![a-z]))"
+# Tokens that may be identifiers: six characters or more, with a digit early on. They are groups
+# parted by single blanks or brackets (IBANs also have groups of four capitals), or one word.
+TOKEN = (r"(?:\G|(?<![A-Za-z0-9@_+./:#-]))(?:"
+         r"(?=(?:[\x20()]{0,2}[A-Z0-9@_./:#-]){6}(?![a-z]))" + GROUP +
+         r"(?:(?<=[A-Z0-9)])(?:\x20(?=[A-Z0-9(]))?+(?:[A-Z]{4}\x20)?+" + GROUP + r")++"
+         r"|(?=[A-Za-z@_+./:#-]{0,32}[0-9])[A-Za-z0-9@_+./:#-]{6,}+)")
 SPAN = "array<struct<start: long, end: long, value: string, context: string>>"
 
 

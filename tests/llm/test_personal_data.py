@@ -55,3 +55,20 @@ def test_learns_identifiers_from_context(spark):
     assert masked.columns == docs.columns and texts[52] is None and texts[51] == rows[21][1]
     assert texts[50] == "é please call me at [phone] soon" and texts[3] == "Note 3: please call me at [phone] soon"
     assert find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_learns_identifiers_written_in_groups(spark):
+    # Made-up phone and account numbers after words that introduce known phone numbers.
+    spelled = ["(743) 555-3824", "(743)555-3824", "030 1234 5678", "0743 5553824", "0743.555.3824", "0743/555 3824",
+               "DE00 1234 5678 9012 3456 00", "GB00 ABCD 1234 5678 9012 34", "0743/5553824", "ab-12345-cd"]
+    after = [" soon", ". 2 days later", " Monday", ", 3pm", ") now"]
+    rows = [(i, f"Note {i}: please call me at +1 (743) 555-{3800 + i} soon") for i in range(100)]
+    cases = [(s, a) for s in spelled for a in after]
+    rows += [(1000 + i, f"é please call me at {s}{a}") for i, (s, a) in enumerate(cases)]
+    rows += [(2000, "please call me at 12 34 soon"), (2001, "the part has number 030 1234 5678")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    for i, (s, a) in enumerate(cases):
+        # A full stop right behind an identifier counts as part of it.
+        assert texts[1000 + i] == f"é please call me at [phone]{a.removeprefix('.')}", s + a
+    assert texts[2000] == rows[-2][1] and texts[2001] == rows[-1][1]
