@@ -135,8 +135,14 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, support: int = 3, trust
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """Replace all personal data in the texts by its kind in brackets, such as ``[email]``. For unique doc_ids."""
-    spans = (find_personal_data(docs).select("doc_id", F.array_sort(F.transform(
+    """Replace all personal data in the texts by its kind in brackets, such as ``[email]``.
+
+    Every row is masked by itself, also if its doc_id is missing or repeated.
+    """
+    # Stored row numbers stand in for the ids; the other columns are carried along.
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct(
+        *(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")), "rows")
+    spans = (find_personal_data(rows).select("doc_id", F.array_sort(F.transform(
         F.concat("base", "learnt"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
         .alias("spans")).filter(F.size("spans") > 0))
     spans = staged(spans, "masked")
@@ -146,7 +152,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                      struct(s.end as at, array_append(a.parts,
                          concat(substring(text, cast(a.at + 1 as int), cast(s.start - a.at as int)), '[', s.kind, ']')) as parts)),
         a -> concat(array_join(a.parts, ''), substring(text, cast(a.at + 1 as int))))""")
-    return rewritten(docs, spans, masked)
+    return rewritten(rows, spans, masked).select(*("text" if c == "text" else F.col(f"others.`{c}`") for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,3 +72,11 @@ def test_learns_identifiers_written_in_groups(spark):
         # A full stop right behind an identifier counts as part of it.
         assert texts[1000 + i] == f"é please call me at [phone]{a.removeprefix('.')}", s + a
     assert texts[2000] == rows[-2][1] and texts[2001] == rows[-1][1]
+
+
+def test_masks_rows_without_or_with_repeated_ids(spark):
+    # Made-up addresses.
+    rows = [(None, "write to a@b.de"), (None, "no address"), (7, "write to c@d.de"), (7, "or to e@f.de now")]
+    masked = mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, masked.collect()))) == sorted(map(str, [
+        (None, "write to [email]"), (None, "no address"), (7, "write to [email]"), (7, "or to [email] now")]))
