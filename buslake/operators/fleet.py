@@ -113,6 +113,38 @@ def distinct_vehicles_approx(positions: DataFrame, rsd: float = 0.01) -> DataFra
                  F.count(F.lit(1)).alias("registros")))
 
 
+# Levels of the network roll-up and the columns each groups by.
+ROLLUP_LEVELS = {
+    "dia": ["dt"],
+    "dia_hora": ["dt", "hh"],
+    "dia_linha": ["dt", "cod_linha"],
+    "dia_hora_linha": ["dt", "hh", "cod_linha"],
+}
+
+
+def network_rollup(positions: DataFrame) -> DataFrame:
+    """Exact distinct vehicles, records and lines for the network and per line, by day and hour.
+
+    A vehicle on two lines or in two hours counts once in the totals above
+    them, so line counts cannot be added up. Records are first reduced to one
+    row per hour, line and vehicle; all levels are grouping sets over those.
+    """
+    seen = (positions.filter(F.col("prefixo").isNotNull())
+            .groupBy("dt", "hh", "cod_linha", "prefixo").agg(F.count(F.lit(1)).alias("n")))
+    columns = ["dt", "hh", "cod_linha"]
+    # A bit of the grouping id is set for each column that a level leaves out.
+    level = F.lit(None)
+    for name, keys in ROLLUP_LEVELS.items():
+        left_out = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
+        level = F.when(F.grouping_id() == left_out, F.lit(name)).otherwise(level)
+    # Grouping clears the columns a level leaves out, so the lines are counted from a copy.
+    return (seen.withColumn("linha", F.col("cod_linha"))
+            .groupingSets([[F.col(k) for k in keys] for keys in ROLLUP_LEVELS.values()], *columns)
+            .agg(level.alias("nivel"), F.count_distinct("prefixo").alias("veiculos"),
+                 F.sum("n").alias("registros"), F.count_distinct("linha").alias("linhas"))
+            .select("nivel", *columns, "veiculos", "registros", "linhas"))
+
+
 def event_hour_fleet(enriched: DataFrame) -> DataFrame:
     """Distinct vehicles and records per line and direction by local hour of the fix."""
     e = enriched.filter(F.col("ts_local").isNotNull())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buslake.functions import documents as D
 from buslake.functions.timeparts import LOCAL_OFFSET_HOURS, epoch_micros_ntz
+from buslake.operators.sequences import with_previous
 from buslake.schemas import LINE_OF_TEXTS, POSITION_COLUMNS, SNAPSHOT, VEHICLE
 from buslake.sources.snapshots import distinct_files, json_files
 
@@ -37,13 +38,14 @@ def _lines(doc: Column, payload: str = "payload") -> Column:
     return F.when(complete, lines).when(doc.isNotNull(), F.transform(texts, read))
 
 
-def valid_snapshots(snapshots: DataFrame) -> DataFrame:
+def valid_snapshots(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``.json`` files whose text is exactly one JSON object, one row per path.
 
     Blank, ``null`` in any case, malformed, single-quoted, trailing-text and
     non-object payloads are skipped; nested content is not checked here.
+    ``keep`` names file columns carried along.
     """
-    files = distinct_files(json_files(snapshots).select("path", "payload"))
+    files = distinct_files(json_files(snapshots).select("path", "payload", *(keep or [])))
     ok = D.single_value("payload") & D.has_object_root("payload")
     return files.filter(ok)
 
@@ -178,3 +180,23 @@ def landing_lag(snapshots: DataFrame, late_after_s: int = 600,
             .agg(F.count("*").alias("arquivos"),
                  F.count_if(F.col("atraso_s") > late_after_s).alias("atrasados"),
                  F.max("atraso_s").alias("atraso_max_s")))
+
+
+def collection_gaps(snapshots: DataFrame, every_minutes: int = 2) -> DataFrame:
+    """Runs of polls missing from the collection schedule, per collector.
+
+    A valid snapshot fills the slot of its collection time, cut down to the
+    schedule. A gap is what lies between two neighbouring filled slots, so the
+    missing slots are counted but never listed. Days are compared one by one
+    and joined at their edges; a collector's whole history is never sorted in one task.
+    """
+    slot = F.expr(f"timestampdiff(MINUTE, timestamp_ntz'1970-01-01 00:00:00', collected_at) div {every_minutes}")
+    polls = (valid_snapshots(snapshots, keep=["collected_at"])
+             .select(D.first_segment("path").alias("collector"), slot.alias("slot")).distinct()
+             .withColumn("day", F.floor(F.col("slot") * every_minutes / 1440)))
+    paired = with_previous(polls, ["collector"], "day", ["slot"], ["slot"])
+    at = "timestampadd(MINUTE, cast(({}) * {} as int), timestamp_ntz'1970-01-01 00:00:00')"
+    return (paired.filter("slot - prev_slot > 1")
+            .select("collector", F.expr(at.format("prev_slot + 1", every_minutes)).alias("inicio"),
+                    F.expr(at.format("slot - 1", every_minutes)).alias("fim"),
+                    (F.col("slot") - F.col("prev_slot") - 1).alias("polls_perdidos")))

@@ -50,6 +50,11 @@ def line_day_distinct_vehicles_approx(spark: SparkSession, tables_dir: str) -> D
     return fleet.distinct_vehicles_approx(_positions(spark, tables_dir))
 
 
+def network_fleet_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles in service for the whole network and per line, by day and hour."""
+    return fleet.network_rollup(_positions(spark, tables_dir))
+
+
 def event_hour_active_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.event_hour_fleet(_enriched(spark, tables_dir))
 

@@ -349,3 +349,8 @@ def snapshot_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_lag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.landing_lag(_snapshots(spark, tables_dir))
+
+
+def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls that the collectors missed, as gaps with start, end and length."""
+    return snap.collection_gaps(_snapshots(spark, tables_dir))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslake.functions.clock import departure_hour
-from buslake.operators import network, stops as st, timetable as tt
+from buslake.operators import journeys, network, stops as st, timetable as tt
 from buslake.operators.telemetry import nulls_last
 from buslake.plans import tables
 from buslake.schemas import PLAN_KEYS
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 # Origin of hop distances: the central terminal.
 HUB_STOP = "1000"
+# The weekday morning of the travel-time report: 07:00 on a Wednesday.
+TRAVEL_DATE, TRAVEL_START_S = dt.date(2026, 3, 4), 7 * 3600
 
 
 # ---- jobs ---------------------------------------------------------------------------------
@@ -195,3 +198,10 @@ def hub_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     hops = network.hop_distances(nodes, edges, HUB_STOP)
     return hops.select(F.col("node").alias("stop_id"), F.col("hops").alias("saltos"))
 
+
+def hub_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest arrival at every stop for a rider who leaves the central terminal on a weekday morning."""
+    running = journeys.trips_running(_t(spark, tables_dir, "trips"), _t(spark, tables_dir, "calendar"), TRAVEL_DATE)
+    rides = journeys.timed_rides(_t(spark, tables_dir, "stop_times"), running)
+    arrivals = journeys.earliest_arrivals(rides, HUB_STOP, TRAVEL_START_S)
+    return arrivals.select("stop_id", "chegada_s", ((F.col("chegada_s") - TRAVEL_START_S) / 60.0).alias("minutos"))
