@@ -113,6 +113,35 @@ def distinct_vehicles_approx(positions: DataFrame, rsd: float = 0.01) -> DataFra
                  F.count(F.lit(1)).alias("registros")))
 
 
+def daily_report(positions: DataFrame) -> DataFrame:
+    """Per date and line, both directions together: vehicles, records, hours, peak hour and kilometres.
+
+    The peak hour is the ``hh`` with the most vehicles, ties to the smallest
+    text. Kilometres join each vehicle's fixes of that date and line in time
+    order, one fix per moment (smallest latitude, then longitude).
+    """
+    line = ["dt", "cod_linha"]
+    hourly = (positions.groupBy(*line, "hh", "prefixo").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy(*line, "hh").agg(F.sum("n").alias("n"), F.count("prefixo").alias("frota")))
+    hours = hourly.groupBy(*line).agg(
+        F.sum("n").alias("registros"), F.count("hh").alias("horas"),
+        F.min(F.struct((-F.col("frota")).alias("k"), "hh")).alias("pico"))
+    vehicles = positions.filter(F.col("prefixo").isNotNull()).groupBy(*line).agg(F.count_distinct("prefixo").alias("veiculos"))
+    one = fixes(positions).groupBy(*line, "prefixo", "ts_utc").agg(F.min(F.struct("lat", "lon")).alias("at"))
+    order = Window.partitionBy(*line, "prefixo").orderBy("ts_utc")
+    step = haversine_m(F.lag("at.lat").over(order), F.lag("at.lon").over(order), F.col("at.lat"), F.col("at.lon"))
+    driven = one.select(*line, step.alias("m")).groupBy(*line).agg((F.sum("m") / 1000).alias("km"))
+
+    def matching(other: DataFrame) -> DataFrame:
+        return other.withColumnsRenamed({c: f"_{c}" for c in line})
+
+    same = F.col("dt").eqNullSafe(F.col("_dt")) & F.col("cod_linha").eqNullSafe(F.col("_cod_linha"))
+    joined = hours.join(matching(vehicles), same, "left").drop("_dt", "_cod_linha").join(matching(driven), same, "left")
+    return joined.select(*line, F.coalesce("veiculos", F.lit(0)).alias("veiculos"), "registros", "horas",
+                         F.col("pico.hh").alias("hora_pico"), (-F.col("pico.k")).alias("frota_pico"),
+                         F.coalesce("km", F.lit(0.0)).alias("km_rodados"))
+
+
 # Levels of the network roll-up and the columns each groups by.
 ROLLUP_LEVELS = {
     "dia": ["dt"],

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslake.functions import documents as D
+from buslake.operators import fleet
 from buslake.operators import snapshots as snap
 from buslake.operators import telemetry as tel
 from buslake.plans import tables
@@ -195,29 +196,66 @@ def telemetry_refresh(spark: SparkSession, snapshots: DataFrame | str, lake_root
 def merge_hours(spark: SparkSession, update: DataFrame, silver_root: str, summary_root: str) -> DataFrame:
     """Fold newly landed files into Silver and the hourly summary, rewriting only touched hours.
 
-    Every (dt, hh) with a position from ``update`` is rebuilt: the stored rows
-    of that hour (read through partition pruning) minus any rows of the same
-    files, plus the new positions. Those hours are then replaced in Silver
-    and in the summary, both partitioned by dt/hh; other hours stay. A
-    replayed or re-delivered file replaces its own rows, so applying an
+    Every (dt, hh) named by the path of an ``update`` file is rebuilt: the
+    stored rows of that hour (read through partition pruning) minus any rows
+    of the same files, plus the new positions. Those hours are then replaced
+    in Silver and in the summary, both partitioned by dt/hh; other hours stay.
+    A replayed or re-delivered file replaces its own rows, so applying an
     update twice stores the same rows. Returns the touched hours.
     """
-    new = snap.snapshot_positions(update).select(*SILVER.fieldNames())
-    new = cut_lineage(new)
-    touched = new.select("dt", "hh").distinct()
-    paths = new.select("path").distinct()
-    merged = new
+    paths = src.json_files(update).select("path").distinct()
+    touched = cut_lineage(paths.select(D.partition_value("path", "dt").alias("dt"), D.partition_value("path", "hh").alias("hh"))
+                          .filter("dt is not null and hh is not null").distinct())
+    merged = snap.snapshot_positions(update).select(*SILVER.fieldNames())
     if table_exists(spark, silver_root):
         stored = (read_touched_hours(spark, silver_root, SILVER, "Silver positions", touched)
                   .join(paths, "path", "left_anti"))
-        # Materialised before writing, since the write replaces the partitions just read.
-        merged = cut_lineage(stored.unionByName(new))
+        merged = stored.unionByName(merged)
+    # Materialised before writing, since the write replaces the partitions just read.
+    merged = cut_lineage(merged)
     write_positions(merged, silver_root)
     summary = tel.summary_from_positions(merged.select(*POSITIONS.fieldNames()))
     overwrite_hours(summary, summary_root)
     return touched
 
 
+def merge_latest(spark: SparkSession, update: DataFrame, gold_root: str) -> None:
+    """Let newly landed files compete with the published latest snapshot of their collector."""
+    path, columns = f"{gold_root.rstrip('/')}/{LATEST_FOLDER}", ["path", "modified_at", "payload"]
+    files = update.select(*columns)
+    if table_exists(spark, path):
+        files = files.unionByName(spark.read.parquet(path).select(*columns))
+    latest = cut_lineage(snap.latest_per_collector(files))
+    if not latest.isEmpty():
+        overwrite_table(latest, path)
+
+
+def refresh_landed(spark: SparkSession, update: DataFrame, lake_root: str) -> None:
+    """Bring a lake up to date with newly landed files, late ones included.
+
+    Afterwards every table equals a ``telemetry_refresh`` over all files, but
+    only the hours the files belong to were read and rewritten. Both refreshes
+    share one lake and may alternate; repeating one changes nothing.
+    """
+    p = lake_paths(lake_root)
+    touched = merge_hours(spark, update, p["silver"], p["summary"])
+    publish_gold_hours(spark, p["summary"], p["gold"], touched)
+    merge_latest(spark, update, p["gold"])
+
+
+def lake_contents(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rows of the stored tables by hour: positions, summary, records and fleet of the indicators."""
+    p = lake_paths(lake_root)
+    tables_by_name = {
+        "posicoes": read_positions(spark, p["silver"]).groupBy("dt", "hh").agg(F.count(F.lit(1)).alias("posicoes")),
+        "linhas_resumo": read_summary(spark, p["summary"]).groupBy("dt", "hh").agg(F.count(F.lit(1)).alias("linhas_resumo")),
+        "registros": read_gold(spark, p["gold"], "intensidade_telemetria_hora").groupBy("dt", "hh").agg(F.sum("qtd_registros").alias("registros")),
+        "frota": read_gold(spark, p["gold"], "frota_ativa_hora").groupBy("dt", "hh").agg(F.sum("frota_ativa").alias("frota")),
+    }
+    joined = reduce(lambda a, b: a.join(b, ["dt", "hh"], "full_outer"), tables_by_name.values())
+    return joined.select("dt", "hh", *[F.coalesce(c, F.lit(0)).alias(c) for c in tables_by_name])
+
+
 def read_hourly_summary(spark: SparkSession, summary_root: str) -> DataFrame:
     """A summary stored by hour (as ``merge_hours`` writes it), in summary column order."""
     return read_hours(spark, summary_root, SUMMARY, "hourly summary")
@@ -354,3 +392,43 @@ def snapshot_lag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polls that the collectors missed, as gaps with start, end and length."""
     return snap.collection_gaps(_snapshots(spark, tables_dir))
+
+
+def snapshot_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots and characters of every hour after its one-poll files were compacted."""
+    bronze = lake_paths(scratch_path(spark, "compaction"))["bronze"]
+    src.land_snapshots(_snapshots(spark, tables_dir), bronze, polls_per_file=1)
+    src.compact_snapshots(spark, bronze)
+    return (src.read_bronze(spark, bronze).groupBy("dt", "hh")
+            .agg(F.count(F.lit(1)).alias("snapshots"), F.sum(F.length("payload")).cast("long").alias("caracteres"),
+                 F.min("collected_at").alias("primeira_coleta"), F.max("collected_at").alias("ultima_coleta")))
+
+
+DAILY_REPORT = "relatorio_diario"
+
+
+def publish_daily_report(spark: SparkSession, lake_root: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Report each line's day from stored positions, replacing only the reported dates.
+
+    ``first`` and ``last`` (``yyyy-MM-dd``, both included) choose the dates;
+    only their partitions are read. Returns the whole stored report.
+    """
+    p = lake_paths(lake_root)
+    positions = read_positions(spark, p["silver"])
+    if first is not None:
+        positions = positions.filter(F.col("dt") >= first)
+    if last is not None:
+        positions = positions.filter(F.col("dt") <= last)
+    report = fleet.daily_report(positions)
+    path = f"{p['gold']}/{DAILY_REPORT}"
+    (report.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt").parquet(path))
+    stored = spark.read.schema(report.schema).parquet(path)
+    return stored.withColumn("dt", F.coalesce("dt", F.lit(""))).select(*report.columns)
+
+
+def daily_operations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles, hours in service, peak hour and kilometres of every line and date."""
+    lake = scratch_path(spark, "daily")
+    ingest_positions(spark, _snapshots(spark, tables_dir), lake_paths(lake)["silver"])
+    return publish_daily_report(spark, lake)

@@ -16,10 +16,6 @@ FEED_FILES = {
     "calendar": "calendar.txt",
 }
 
-# Small files whose quoted fields may span lines; large ones stay splittable.
-_MULTILINE = {"routes", "stops", "calendar"}
-
-
 def feed_file(feed_dir: str, name: str) -> str:
     return f"{feed_dir.rstrip('/')}/{FEED_FILES[name]}"
 
@@ -42,8 +38,23 @@ def read_feed_table(spark: SparkSession, feed_dir: str, name: str,
     df = (spark.read.option("header", "true")
           .option("inferSchema", "false")
           .option("escape", '"')
-          .option("multiLine", "true" if name in _MULTILINE else "false")
+          .option("multiLine", "true" if _spans_lines(spark, path) else "false")
           .option("encoding", "UTF-8")
           .csv(path))
-    renamed = [F.col(f"`{c}`").alias(c.replace("﻿", "").strip()) for c in df.columns]
-    return df.select(*renamed)
+    return df.select(*[F.col(f"`{c}`").alias(_header_name(c)) for c in df.columns])
+
+
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value of the file runs over a line break.
+
+    The line where such a value starts holds an odd number of quotes. A file
+    without such a line is read in parallel splits; only others need one
+    reader for each file.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
+def _header_name(name: str) -> str:
+    """A header cell without byte-order mark, outer blanks and the quotes that a byte-order mark makes part of it."""
+    return name.replace("\ufeff", "").strip().strip('"').strip()

@@ -7,10 +7,10 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from buslake.functions.documents import CATALOG_PATTERN, first_segment
-from buslake.session import scratch_path
+from buslake.session import cut_lineage, scratch_path
 from buslake.sources.storage import MissingInputError, is_missing_path, read_table, table_exists
 
 
@@ -69,18 +69,20 @@ def scan_table_as_files(snapshots: DataFrame) -> DataFrame:
     return distinct_files(files.select("path", "payload"))
 
 
-def land_snapshots(snapshots: DataFrame, bronze_root: str) -> DataFrame:
+def land_snapshots(snapshots: DataFrame, bronze_root: str, polls_per_file: int | None = None) -> DataFrame:
     """Append collected payloads to the Bronze table, partitioned by collection hour.
 
     Payloads are stored unfiltered. ``dt``/``hh`` come from ``collected_at``;
     a path already stored (in the same hour) is not stored again, so landing
-    the same input twice adds nothing. Returns the stored Bronze table.
+    the same input twice adds nothing. ``polls_per_file`` limits the snapshots
+    in one stored file. Returns the stored Bronze table.
     """
     spark = snapshots.sparkSession
-    incoming = (distinct_files(snapshots.select("path", "collected_at", "payload"))
+    modified = "modified_at" if "modified_at" in snapshots.columns else F.lit(None).cast("timestamp").alias("modified_at")
+    incoming = (distinct_files(snapshots.select("path", "collected_at", "payload", modified))
                 .select(F.to_date("collected_at").cast("string").alias("dt"),
                         F.lpad(F.hour("collected_at").cast("string"), 2, "0").alias("hh"),
-                        "path", "collected_at", "payload"))
+                        "path", "collected_at", "payload", "modified_at"))
     if table_exists(spark, bronze_root):
         # Only the hours being landed can hold these paths: a semi-join with
         # those few hours lets dynamic partition pruning skip the rest of Bronze.
@@ -88,7 +90,8 @@ def land_snapshots(snapshots: DataFrame, bronze_root: str) -> DataFrame:
         stored = (read_bronze(spark, bronze_root).select("dt", "hh", "path")
                   .join(hours, ["dt", "hh"], "left_semi"))
         incoming = incoming.join(stored, ["dt", "hh", "path"], "left_anti")
-    incoming.write.mode("append").partitionBy("dt", "hh").parquet(bronze_root)
+    (incoming.write.mode("append").option("maxRecordsPerFile", polls_per_file or 0)
+     .partitionBy("dt", "hh").parquet(bronze_root))
     return read_bronze(spark, bronze_root)
 
 
@@ -96,14 +99,83 @@ BRONZE = StructType([
     StructField("path", StringType()),
     StructField("collected_at", TimestampNTZType()),
     StructField("payload", StringType()),
+    StructField("modified_at", TimestampType()),
     StructField("dt", StringType()),
     StructField("hh", StringType()),
 ])
 
 
 def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """The Bronze table with ``dt``/``hh`` as text."""
-    return read_table(spark, bronze_root, "Bronze snapshots", schema=BRONZE)
+    """The Bronze table with ``dt``/``hh`` as text.
+
+    Hours that a broken-off compaction left behind are completed from its
+    copy, each snapshot once.
+    """
+    stored = read_table(spark, bronze_root, "Bronze snapshots", schema=BRONZE)
+    copy = _unfinished_copy(spark, bronze_root)
+    if copy is None:
+        return stored
+    hours = copy.select("dt", "hh").distinct()
+    mended = stored.join(hours, ["dt", "hh"], "left_semi").unionByName(copy).dropDuplicates(["dt", "hh", "path"])
+    return stored.join(hours, ["dt", "hh"], "left_anti").unionByName(mended).select(*BRONZE.fieldNames())
+
+
+def _copy_path(bronze_root: str) -> str:
+    """Where a compaction keeps a whole copy of the hours it is replacing."""
+    return f"{bronze_root.rstrip('/')}-compaction"
+
+
+def _unfinished_copy(spark: SparkSession, bronze_root: str) -> DataFrame | None:
+    """The copy left by a compaction that did not finish, if there is one."""
+    if not table_exists(spark, _copy_path(bronze_root)):
+        return None
+    copy = spark.read.schema(BRONZE).parquet(_copy_path(bronze_root))
+    return None if copy.isEmpty() else copy
+
+
+def files_per_hour(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """(dt, hh, arquivos, snapshots) of the stored hours, without reading their payloads."""
+    stored = spark.read.schema(BRONZE).parquet(bronze_root).select("dt", "hh", F.col("_metadata.file_path").alias("file"))
+    return (stored.groupBy("dt", "hh", "file").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("dt", "hh").agg(F.count(F.lit(1)).alias("arquivos"), F.sum("n").alias("snapshots")))
+
+
+def compact_snapshots(spark: SparkSession, bronze_root: str, polls_per_file: int = 2000) -> DataFrame:
+    """Rewrite the hours of the Bronze table that lie in more files than their snapshots need.
+
+    An hour needs one file for every ``polls_per_file`` snapshots. That number
+    does not depend on how the hour is stored, so a compacted hour is never
+    rewritten again. Before an hour is replaced, all of it is copied to a
+    folder beside the table, which is emptied at the end. If the run breaks
+    off, ``read_bronze`` still returns each snapshot once, and the next run
+    completes the work. Nothing may land in the table meanwhile.
+
+    Returns (dt, hh, snapshots, arquivos_antes, arquivos_depois) for every hour.
+    """
+    before = cut_lineage(files_per_hour(spark, bronze_root))
+    needed = before.select("dt", "hh", "arquivos", F.ceil(F.col("snapshots") / polls_per_file).alias("files"))
+    todo = needed.filter("arquivos > files").select("dt", "hh", "files")
+    unfinished = _unfinished_copy(spark, bronze_root)
+    if unfinished is not None:
+        left = unfinished.groupBy("dt", "hh").agg(F.ceil(F.count_distinct("path") / polls_per_file).alias("files"))
+        todo = todo.unionByName(left).groupBy("dt", "hh").agg(F.max("files").alias("files"))
+    todo = cut_lineage(todo)
+    if not todo.isEmpty():
+        copy = _copy_path(bronze_root)
+        hours = read_bronze(spark, bronze_root).join(todo.select("dt", "hh"), ["dt", "hh"], "left_semi")
+        hours.select(*BRONZE.fieldNames()).write.mode("append").parquet(copy)
+        whole = spark.read.schema(BRONZE).parquet(copy)
+        if unfinished is not None:
+            whole = whole.dropDuplicates(["dt", "hh", "path"])
+        # All rows of one part of an hour meet in one task, which writes them as one file.
+        parts = (whole.join(todo, ["dt", "hh"]).withColumn("part", F.pmod(F.xxhash64("path"), "files"))
+                 .repartition("dt", "hh", "part").select(*BRONZE.fieldNames()))
+        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("dt", "hh").parquet(bronze_root))
+        spark.createDataFrame([], BRONZE).write.mode("overwrite").parquet(copy)
+    after = files_per_hour(spark, bronze_root).select("dt", "hh", "snapshots", F.col("arquivos").alias("arquivos_depois"))
+    return (after.join(before.select("dt", "hh", F.col("arquivos").alias("arquivos_antes")), ["dt", "hh"], "left")
+            .select("dt", "hh", "snapshots", F.coalesce("arquivos_antes", F.lit(0)).alias("arquivos_antes"), "arquivos_depois"))
 
 
 def catalog(snapshots: DataFrame) -> DataFrame:
