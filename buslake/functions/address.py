@@ -25,10 +25,19 @@ def _first_filled(addr: Column, keys: list[str]) -> Column:
     return F.coalesce(*parts, addr.getField(keys[-1]))
 
 
+def _address(response: Column | str) -> Column:
+    resp = F.col(response) if isinstance(response, str) else response
+    return F.when(single_value(resp), F.from_json(resp, ANSWER_SCHEMA, STRICT_JSON)).getField("address")
+
+
+def has_address(response: Column | str) -> Column:
+    """True for one JSON answer with an address object, even an empty one."""
+    return _address(response).isNotNull()
+
+
 def address_fields(response: Column | str) -> list[Column]:
     """The five address columns of a JSON answer, NULL when it has no address object."""
-    resp = F.col(response) if isinstance(response, str) else response
-    addr = F.when(single_value(resp), F.from_json(resp, ANSWER_SCHEMA, STRICT_JSON)).getField("address")
+    addr = _address(response)
     return [
         _first_filled(addr, STREET_KEYS).alias("endereco_logradouro"),
         _first_filled(addr, NEIGHBOURHOOD_KEYS).alias("endereco_bairro"),

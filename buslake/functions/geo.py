@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -20,16 +20,17 @@ def _c(col: Column | str) -> Column:
 def coerce_coordinate(text: Column | str) -> Column:
     """Coordinate text as a double; ``NaN``, infinity, ``-23,5`` or other text give NULL."""
     t = F.trim(_c(text))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def haversine_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
-    """Great-circle distance in metres on a sphere of radius 6,371 km."""
+    """Great-circle distance in metres on a sphere of radius 6,371 km; NULL if a coordinate is."""
     p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
     dphi = p2 - p1
     dlmb = F.radians(_c(lon2)) - F.radians(_c(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.when(a > 1, F.lit(1.0)).otherwise(a)))
 
 
 def usable_fix(lat: Column | str, lon: Column | str) -> Column:

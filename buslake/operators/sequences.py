@@ -8,6 +8,8 @@ no task holds more than one key-day.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,7 +31,7 @@ def with_previous(df: DataFrame, keys: list[str], bucket: str, order: list[str],
             .agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("__last")))
     wb = Window.partitionBy(*keys).orderBy(bucket)
     edge = last.select(*keys, bucket, F.lag("__last").over(wb).alias("__before"))
-    joined = rowwise.join(edge, [*keys, bucket], "left")
+    joined = rowwise.join(*_matching(edge, [*keys, bucket]), "left")
     fixed = [F.when(F.col("__first"), F.col("__before").getField(c)).otherwise(F.col(f"prev_{c}"))
              .alias(f"prev_{c}") for c in carry]
     return joined.select(*df.columns, *fixed)
@@ -50,6 +52,12 @@ def running_count(df: DataFrame, keys: list[str], bucket: str, order: list[str],
     wb = (Window.partitionBy(*keys).orderBy(bucket)
           .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*keys, bucket, F.coalesce(F.sum("__t").over(wb), F.lit(0)).alias("__o"))
-    return (local.join(offsets, [*keys, bucket], "left")
+    return (local.join(*_matching(offsets, [*keys, bucket]), "left")
             .withColumn(name, F.col("__run") + F.col("__o"))
-            .drop("__f", "__run", "__o"))
+            .select(*df.columns, name))
+
+
+def _matching(other: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+    """``other`` with its keys renamed, and the condition that they are equal, NULL to NULL."""
+    renamed = other.withColumnsRenamed({k: f"__key_{k}" for k in keys})
+    return renamed, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys])

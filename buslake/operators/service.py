@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from buslake.functions.timeparts import UNKNOWN
+from buslake.functions.timeparts import UNKNOWN, observed_day_type, position_time_local
+from buslake.operators.sequences import with_previous
+from buslake.operators.spatial import nearest_stop
 
 MATCH_KEYS = ["route_id", "direction_id", "tipo_dia", "hh"]
 
@@ -92,28 +93,70 @@ def fleet_forecast(active_fleet: DataFrame, before_date: str | None = None) -> D
                     "frota_maxima"))
 
 
+def passing_fixes(fixes: DataFrame, stops: DataFrame, radius_m: float = 50.0) -> DataFrame:
+    """Fixes within ``radius_m`` of a stop, with that stop, line and direction."""
+    snapped = nearest_stop(fixes, stops, radius_m)
+    lines = fixes.select("prefixo", "ts_utc", "lat", "lon", "cod_linha", "sentido").distinct()
+    return snapped.join(lines, ["prefixo", "ts_utc", "lat", "lon"])
+
+
+HEADWAY_KEYS = ["cod_linha", "sentido", "stop_id"]
+
+
+def stop_visits(snapped: DataFrame, visit_gap_s: int = 600) -> DataFrame:
+    """(line, direction, stop, prefixo, ts_utc): when each vehicle's visits to a stop began.
+
+    Fixes of one vehicle at one stop closer than ``visit_gap_s`` apart are one visit.
+    """
+    calls = (snapped.select(*HEADWAY_KEYS, "prefixo", "ts_utc").distinct()
+             .withColumn("dia", F.to_date("ts_utc")))
+    paired = with_previous(calls, [*HEADWAY_KEYS, "prefixo"], "dia", ["ts_utc"], ["ts_utc"])
+    gap_us = F.timestamp_diff("MICROSECOND", F.col("prev_ts_utc"), F.col("ts_utc"))
+    return paired.filter(F.coalesce(gap_us > visit_gap_s * 1_000_000, F.lit(True))).drop("prev_ts_utc")
+
+
+def single_headways(visits: DataFrame) -> DataFrame:
+    """The visits that follow another vehicle's, with the minutes between the two as ``h``.
+
+    A line's visits to a stop form one sequence, whatever the date: no interval is lost at midnight.
+    """
+    paired = with_previous(visits, HEADWAY_KEYS, "dia", ["ts_utc", "prefixo"], ["ts_utc", "prefixo"])
+    minutes = F.timestamp_diff("MICROSECOND", F.col("prev_ts_utc"), F.col("ts_utc")) / 6e7
+    return (paired.filter(F.col("prev_prefixo") != F.col("prefixo"))
+            .select(*HEADWAY_KEYS, "prefixo", "ts_utc", minutes.alias("h")))
+
+
 def observed_headways(snapped: DataFrame, visit_gap_s: int = 600) -> DataFrame:
     """Observed minutes between buses of a line passing a stop, per line, direction and stop.
 
-    ``snapped`` holds fixes snapped to stops, with line and direction. Fixes
-    of one vehicle at one stop closer than ``visit_gap_s`` apart are one
-    visit; a headway is the time between consecutive visits of different
-    vehicles on the same service day. Windows run per (line, stop, day).
+    ``snapped`` holds fixes snapped to stops, with line and direction.
+    """
+    visits = stop_visits(snapped, visit_gap_s)
+    passes = visits.select(*HEADWAY_KEYS, F.lit(None).cast("double").alias("h"), F.lit(1).alias("pass"))
+    heads = single_headways(visits).select(*HEADWAY_KEYS, "h", F.lit(0).alias("pass"))
+    return (passes.unionByName(heads).groupBy(*HEADWAY_KEYS)
+            .agg(F.sum("pass").alias("passagens"), F.nullif(F.count("h"), F.lit(0)).alias("intervalos"),
+                 F.avg("h").alias("headway_medio_min"), F.percentile_approx("h", 0.5, 10_000).alias("headway_mediano_min"),
+                 F.min("h").alias("headway_min_min"), F.max("h").alias("headway_max_min")))
+
+
+def excess_waiting(headways: DataFrame, trips_hour: DataFrame) -> DataFrame:
+    """Mean wait of riders who arrive at random, observed and as planned, per line, direction, day type and hour.
+
+    A long gap is met by more riders than a short one, so the observed wait is
+    the sum of squared headways over twice their sum. Evenly spaced trips give
+    half the planned headway. ``trips_hour`` holds the planned trips with route,
+    direction, day type and departure hour.
     """
-    keys = ["cod_linha", "sentido", "stop_id"]
-    s = snapped.withColumn("dia", F.to_date("ts_utc"))
-    wv = Window.partitionBy(*keys, "dia", "prefixo").orderBy("ts_utc")
-    gap_us = F.timestamp_diff("MICROSECOND", F.lag("ts_utc").over(wv), F.col("ts_utc"))
-    visits = (s.withColumn("novo", F.coalesce(gap_us > visit_gap_s * 1_000_000, F.lit(True)))
-              .filter("novo").select(*keys, "dia", "prefixo", "ts_utc"))
-    w = Window.partitionBy(*keys, "dia").orderBy("ts_utc", "prefixo")
-    heads = (visits.withColumn("prev_ts", F.lag("ts_utc").over(w))
-             .withColumn("prev_prefixo", F.lag("prefixo").over(w))
-             .filter(F.col("prev_ts").isNotNull() & (F.col("prev_prefixo") != F.col("prefixo")))
-             .withColumn("h", F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("ts_utc")) / 6e7))
-    stats = (heads.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("intervalos"), F.avg("h").alias("headway_medio_min"),
-                  F.percentile_approx("h", 0.5, 10_000).alias("headway_mediano_min"),
-                  F.min("h").alias("headway_min_min"), F.max("h").alias("headway_max_min")))
-    passes = visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("passagens"))
-    return passes.join(stats, keys, "left")
+    keys = ["cod_linha", "sentido", "tipo_dia", "hh"]
+    local = position_time_local("ts_utc")
+    observed = (headways.select("cod_linha", "sentido", observed_day_type(local).alias("tipo_dia"), F.hour(local).alias("hh"), "h")
+                .groupBy(*keys).agg(F.sum("h").alias("total"), F.sum(F.col("h") * F.col("h")).alias("squares"))
+                .filter("total > 0"))
+    planned = (trips_hour.groupBy(F.col("route_id").alias("cod_linha"), (F.col("direction_id") + 1).cast("long").alias("sentido"),
+                                  "tipo_dia", "hh").agg(F.count_distinct("trip_id").alias("viagens")))
+    waits = (observed.join(planned, keys, "left")
+             .select(*keys, (F.col("squares") / (2 * F.col("total"))).alias("espera_observada_min"),
+                     F.coalesce("viagens", F.lit(0)).alias("viagens_planejadas"),
+                     (F.lit(30.0) / F.col("viagens")).alias("espera_planejada_min")))
+    return waits.withColumn("excesso_min", F.col("espera_observada_min") - F.col("espera_planejada_min"))

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buslake.functions.address import ADDRESS_COLUMNS, address_fields
+from buslake.functions.address import ADDRESS_COLUMNS, address_fields, has_address
 from buslake.functions.geo import coerce_coordinate
 from buslake.schemas import STOP_COLUMNS
 from buslake.session import cut_lineage
@@ -61,23 +61,38 @@ def distinct_coordinates(stops: DataFrame) -> DataFrame:
 def resolve_with_answers(coords: DataFrame, answers: DataFrame) -> DataFrame:
     """Look each coordinate up in a table of stored geocoder answers.
 
-    The answer for a pair is the row with exactly equal doubles; copies of
-    an answer are collapsed first. No answer, a NULL or unreadable answer,
-    or one without an address object gives five NULLs.
+    No answer, a NULL or unreadable answer, or one without an address object
+    gives five NULLs.
+    """
+    return answer_fields(stored_responses(coords, answers))
+
+
+def stored_responses(coords: DataFrame, answers: DataFrame) -> DataFrame:
+    """(stop_lat, stop_lon, response) from stored answers: the row with exactly equal doubles, NULL without one.
+
+    Copies of an answer are collapsed first.
     """
     one = answers.dropDuplicates(["stop_lat", "stop_lon"]).select("stop_lat", "stop_lon", "response")
-    pairs = coords.select("stop_lat", "stop_lon")
-    joined = pairs.join(one, ["stop_lat", "stop_lon"], "left")
-    return joined.select("stop_lat", "stop_lon", *address_fields("response"))
+    return coords.select("stop_lat", "stop_lon").join(one, ["stop_lat", "stop_lon"], "left")
 
 
 def resolve_with_function(coords: DataFrame, resolver: Callable[[float, float], str | None],
                           lookups_per_task: int = 1000) -> DataFrame:
-    """Call ``resolver(lat, lon) -> JSON answer`` once per coordinate, in tasks of about ``lookups_per_task``.
+    """Call ``resolver(lat, lon) -> JSON answer`` once per coordinate and read the address fields."""
+    return answer_fields(called_responses(spread_lookups(coords, lookups_per_task), resolver))
+
+
+def spread_lookups(coords: DataFrame, lookups_per_task: int) -> DataFrame:
+    """The coordinates in tasks of about ``lookups_per_task``; their number caps how many lookups run at once."""
+    pairs = cut_lineage(coords.select("stop_lat", "stop_lon"))
+    return pairs.repartition(max(1, -(-pairs.count() // lookups_per_task)))
 
-    A lookup that raises gives a NULL answer and the job goes on. The number
-    of partitions caps how many lookups run at once; store the result before
-    joining, since Spark may rerun a task.
+
+def called_responses(coords: DataFrame, resolver: Callable[[float, float], str | None]) -> DataFrame:
+    """(stop_lat, stop_lon, response) from calls of ``resolver(lat, lon)``, one after the other in each task.
+
+    A lookup that raises gives a NULL answer and the job goes on. Store the
+    result before joining, since Spark may rerun a task.
     """
     def call(batches):
         for pdf in batches:
@@ -90,10 +105,7 @@ def resolve_with_function(coords: DataFrame, resolver: Callable[[float, float],
             yield pd.DataFrame({"stop_lat": pdf["stop_lat"], "stop_lon": pdf["stop_lon"],
                                 "response": answers})
 
-    pairs = cut_lineage(coords.select("stop_lat", "stop_lon"))
-    pairs = pairs.repartition(max(1, -(-pairs.count() // lookups_per_task)))
-    answered = pairs.mapInPandas(call, "stop_lat double, stop_lon double, response string")
-    return answered.select("stop_lat", "stop_lon", *address_fields("response"))
+    return coords.mapInPandas(call, "stop_lat double, stop_lon double, response string")
 
 
 def attach_addresses(stops: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -115,3 +127,16 @@ def address_coverage(stops_with_address: DataFrame) -> DataFrame:
 def answer_fields(answers: DataFrame) -> DataFrame:
     """The five address fields of each stored answer, one row per row."""
     return answers.select("stop_lat", "stop_lon", *address_fields("response"))
+
+
+def lookup_outcomes(responses: DataFrame) -> DataFrame:
+    """One row per lookup: whether it found an address object, and the five address fields."""
+    return responses.select("stop_lat", "stop_lon", has_address("response").alias("resolvido"), *address_fields("response"))
+
+
+def addresses_by_coordinate(outcomes: DataFrame) -> DataFrame:
+    """Lookups made for each coordinate, whether one succeeded, and the address it found."""
+    found = F.max(F.when(F.col("resolvido"), F.struct(*ADDRESS_COLUMNS)))
+    return (outcomes.groupBy("stop_lat", "stop_lon")
+            .agg(F.count(F.lit(1)).alias("consultas"), F.bool_or("resolvido").alias("resolvido"), found.alias("found"))
+            .select("stop_lat", "stop_lon", "consultas", "resolvido", *[F.col(f"found.{c}").alias(c) for c in ADDRESS_COLUMNS]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buslake.operators import fleet, snapshots as snap, spatial, telemetry as tel
-from buslake.operators.service import fleet_forecast, observed_headways
+from buslake.operators.service import fleet_forecast, observed_headways, passing_fixes
 from buslake.operators.stops import load_stops
 from buslake.plans import tables
 
@@ -95,11 +95,7 @@ def bus_bunching_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def observed_headways_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headways of buses passing stops, from fixes snapped within 50 m of a stop."""
-    fx = fleet.fixes(_positions(spark, tables_dir))
-    snapped = spatial.nearest_stop(fx, _stops(spark, tables_dir), radius_m=50.0)
-    lines = fx.select("prefixo", "ts_utc", "lat", "lon", "cod_linha", "sentido").distinct()
-    joined = snapped.join(lines, ["prefixo", "ts_utc", "lat", "lon"])
-    return observed_headways(joined)
+    return observed_headways(passing_fixes(fleet.fixes(_positions(spark, tables_dir)), _stops(spark, tables_dir)))
 
 
 def fleet_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

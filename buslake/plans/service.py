@@ -13,6 +13,7 @@ from buslake.operators import service as sv
 from buslake.operators import snapshots as snap
 from buslake.operators import telemetry as tel
 from buslake.operators import timetable as tt
+from buslake.operators.stops import load_stops
 from buslake.plans import tables
 from buslake.sources.snapshots import distinct_files, json_files
 
@@ -36,6 +37,14 @@ def unserved_planned_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sv.unserved_hours(_plan(spark, tables_dir), _active_fleet(spark, tables_dir))
 
 
+def excess_waiting_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much longer riders wait than the timetable promises."""
+    trips, stop_times, calendar, stops = (tables.gtfs(spark, tables_dir, n) for n in ("trips", "stop_times", "calendar", "stops"))
+    snapped = sv.passing_fixes(tables.vehicle_fixes(spark, tables_dir), load_stops(stops))
+    planned = tt.trips_with_hour(trips, stop_times, tt.service_day_types(calendar))
+    return sv.excess_waiting(sv.single_headways(sv.stop_visits(snapped)), planned)
+
+
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read, kept and dropped at each cleaning step, one row per metric.
 

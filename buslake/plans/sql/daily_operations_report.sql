@@ -9,7 +9,7 @@ steps AS (SELECT dt, cod_linha, lat AS lat2, lon AS lon2, lag(lat) OVER w AS lat
           FROM one WINDOW w AS (PARTITION BY dt, cod_linha, prefixo ORDER BY ts_utc)),
 driven AS (SELECT dt, cod_linha, sum(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(lat2) - radians(lat1)) / 2), 2)
                  + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin((radians(lon2) - radians(lon1)) / 2), 2))))) AS km
-           FROM steps GROUP BY dt, cod_linha)
+           FROM steps WHERE lat1 IS NOT NULL GROUP BY dt, cod_linha)
 SELECT a.*, k.hh AS hora_pico, k.frota AS frota_pico, coalesce(d.km, 0.0) AS km_rodados
 FROM (SELECT dt, cod_linha, count(DISTINCT prefixo) AS veiculos, count(*) AS registros, count(DISTINCT hh) AS horas
       FROM p GROUP BY dt, cod_linha) a

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buslake.operators import stops as st
 from buslake.plans import tables
 from buslake.session import scratch_path
-from buslake.sources.storage import overwrite_table, read_table
+from buslake.sources.storage import overwrite_table, read_table, table_exists
 
 
 def stops_with_address(spark: SparkSession, stops_table: str, answers: DataFrame | str | Callable,
@@ -34,6 +34,25 @@ def stops_with_address(spark: SparkSession, stops_table: str, answers: DataFrame
     return spark.read.parquet(stops_out)
 
 
+def refresh_addresses(spark: SparkSession, stops: DataFrame, answers: DataFrame | Callable, store: str,
+                      lookups_per_task: int = 1000) -> DataFrame:
+    """Look up the stop coordinates that have no address in ``store`` yet, and add the outcomes to it.
+
+    ``answers`` is a table of stored geocoder answers or a callable
+    ``(lat, lon) -> JSON answer``. The store keeps one row per lookup, failed
+    ones too, so later runs repeat only the failures. Returns the store by
+    coordinate: lookups made, whether one succeeded, and the address.
+    """
+    open_ = st.distinct_coordinates(stops)
+    if table_exists(spark, store):
+        found = spark.read.parquet(store).filter("resolvido").select("stop_lat", "stop_lon").distinct()
+        open_ = open_.join(found, ["stop_lat", "stop_lon"], "left_anti")
+    tasks = st.spread_lookups(open_, lookups_per_task)
+    responses = st.called_responses(tasks, answers) if callable(answers) else st.stored_responses(tasks, answers)
+    st.lookup_outcomes(responses).write.mode("append").parquet(store)
+    return st.addresses_by_coordinate(spark.read.parquet(store))
+
+
 def _loaded_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.load_stops(tables.gtfs(spark, tables_dir, "stops"))
 
@@ -68,3 +87,11 @@ def address_coverage_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     coords = st.distinct_coordinates(_loaded_stops(spark, tables_dir))
     addresses = st.resolve_with_answers(coords, tables.geocoder_answers(spark, tables_dir))
     return st.address_coverage(st.attach_addresses(_loaded_stops(spark, tables_dir), addresses))
+
+
+def address_store_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address store after two runs over the same stops: the second repeats only failed lookups."""
+    store = f"{scratch_path(spark, 'address-store')}/consultas"
+    stops, answers = _loaded_stops(spark, tables_dir), tables.geocoder_answers(spark, tables_dir)
+    refresh_addresses(spark, stops, answers, store)
+    return refresh_addresses(spark, stops, answers, store)

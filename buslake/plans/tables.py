@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from buslake.functions.geo import usable_fix
 from buslake.sources.storage import read_table
 
 
@@ -24,3 +26,8 @@ def gtfs(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def geocoder_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source(spark, tables_dir, "geocoder_responses")
+
+
+def vehicle_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense fixes along the stops: prefixo, cod_linha, sentido, ts_utc, lat, lon; those without time or place left out."""
+    return source(spark, tables_dir, "vehicle_fixes").filter(F.col("ts_utc").isNotNull() & usable_fix("lat", "lon"))

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["position_snapshots", "gtfs_routes", "gtfs_stops", "gtfs_trips", "gtfs_stop_times",
-          "gtfs_calendar", "geocoder_responses"]
+          "gtfs_calendar", "geocoder_responses", "vehicle_fixes"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -79,9 +79,9 @@ def test_observed_headways_match_brute_force(spark, sf01):
            for r in observed_headways(joined).collect()}
     rows = defaultdict(list)
     for r in joined.collect():
-        rows[(r.cod_linha, r.sentido, r.stop_id, r.ts_utc.date())].append((r.ts_utc, r.prefixo))
+        rows[(r.cod_linha, r.sentido, r.stop_id)].append((r.ts_utc, r.prefixo))
     visits_by_key, heads_by_key = defaultdict(int), defaultdict(list)
-    for (line, sense, stop, _), obs in rows.items():
+    for (line, sense, stop), obs in rows.items():
         last_seen, visits = {}, []
         for ts, p in sorted(obs, key=lambda x: (x[1], x[0])):
             if p not in last_seen or (ts - last_seen[p]).total_seconds() > 600:
