@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 # Neighbours in a list at first, and how many each shared list may suggest to a vector in a round.
 NEIGHBOURS, SUGGESTED = 8, 4
 # Rounds between two audits, audits at most, vectors audited, and the share of their links to be found.
-ROUNDS, AUDITS, AUDITED, RECALL = 2, 4, 1024, 0.99
+ROUNDS, AUDITS, AUDITED, RECALL = 2, 4, 1024, 0.97
 # Vectors compared at once.
 BLOCK = 1024
 # The lists work with half-precision vectors, whose cosine is off by less than this.
