@@ -31,6 +31,20 @@ def parse_wrapped(payload: Column | str, value_type: DataType | str) -> Column:
     return F.from_json(wrapped, f"struct<v:{value_type}>", STRICT_JSON).getField("v")
 
 
+# A key of the feed whose value must be text (p and ta may also be numbers), before a value of another type.
+_MISTYPED = r'"(hr|c|lt0|lt1)"(?=\s*:\s*[^"\sn])|"(p|ta)"(?=\s*:\s*[tf\[{])'
+
+
+def without_mistyped_texts(payload: Column | str) -> Column:
+    """The document with text fields of the wrong type hidden, so that they read as missing.
+
+    The JSON parser would turn ``true``, numbers, objects and arrays into
+    text. Their keys get another name. Quotes within a text are escaped, so
+    only keys can match.
+    """
+    return F.regexp_replace(_c(payload), _MISTYPED, '"_$1$2"')
+
+
 def single_value(payload: Column | str) -> Column:
     """True when the text holds exactly one JSON value and nothing after it.
 

@@ -105,11 +105,15 @@ def delay_percentiles(positions: DataFrame, accuracy: int = 10_000) -> DataFrame
                     F.col("q")[2].alias("p99")))
 
 
-def distinct_vehicles_approx(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct vehicles per line and date, exact record count."""
+def distinct_vehicles_approx(positions: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Theta-sketch estimate of distinct vehicles per line and date, exact record count.
+
+    The sketch holds up to 2**``lg_size`` hashes and is exact until it is
+    full; from there its relative error is about 1 / sqrt(2**``lg_size``).
+    """
     pos = positions.filter(F.col("prefixo").isNotNull())
     return (pos.groupBy("dt", "cod_linha")
-            .agg(F.approx_count_distinct("prefixo", rsd).cast("double").alias("veiculos_aprox"),
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("prefixo", lg_size)).cast("double").alias("veiculos_aprox"),
                  F.count(F.lit(1)).alias("registros")))
 
 

@@ -61,7 +61,7 @@ def flatten_documents(files: DataFrame, keep: list[str] | None = None) -> DataFr
     doc, _ = _parsed()
     # No filter on the parsed document: an invalid file gives a NULL document,
     # whose lines explode to nothing, so a regular payload is parsed exactly once.
-    lines = (files.select(*keep, "path", "payload", doc.alias("doc"))
+    lines = (files.withColumn("payload", D.without_mistyped_texts("payload")).select(*keep, "path", "payload", doc.alias("doc"))
              .select(*keep, "path", F.col("doc.hr").alias("hr"),
                      F.explode(_lines(F.col("doc"))).alias("line")))
     vehicles = lines.select(*keep, "path", "hr", "line.c", "line.sl", "line.lt0", "line.lt1",

@@ -1,4 +1,4 @@
-"""Fleet, vehicle and spatial reports over the landed-files table (and loaded stops)."""
+"""Fleet, vehicle and spatial reports over stored positions or landed files (and loaded stops)."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from buslake.plans import tables
 
 
 def _positions(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    return snap.snapshot_positions(tables.snapshots(spark, tables_dir), keep=keep)
+    return tables.positions(spark, tables_dir, keep)
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

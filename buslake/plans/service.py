@@ -15,6 +15,7 @@ from buslake.operators import telemetry as tel
 from buslake.operators import timetable as tt
 from buslake.operators.stops import load_stops
 from buslake.plans import tables
+from buslake.schemas import POSITION_COLUMNS
 from buslake.sources.snapshots import distinct_files, json_files
 
 
@@ -25,7 +26,7 @@ def _plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _active_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    positions = snap.positions(tables.snapshots(spark, tables_dir))
+    positions = tables.positions(spark, tables_dir).select(*POSITION_COLUMNS)
     return tel.kpi_active_fleet(tel.summary_from_positions(positions))
 
 

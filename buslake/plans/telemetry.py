@@ -47,8 +47,8 @@ def lake_paths(lake_root: str) -> dict[str, str]:
     """Folders of one lake: Bronze, Silver positions, summary, quarantine and Gold."""
     root = lake_root.rstrip("/")
     return {
-        "bronze": f"{root}/bronze/posicao",
-        "silver": f"{root}/silver/posicao",
+        "bronze": f"{root}/{tables.BRONZE_FOLDER}",
+        "silver": f"{root}/{tables.SILVER_FOLDER}",
         "summary": f"{root}/silver/resumo_linhas_horas",
         "quarantine": f"{root}/silver/quarentena",
         "gold": f"{root}/gold",

@@ -101,3 +101,30 @@ def test_coordinates_must_be_finite_numbers(spark):
     texts = ["-23.5", " -23.5 ", "999", "1e999", "-1e999", "-23.5\n", "NaN", "Infinity", "-23,5", "", None]
     df = st.coerce_coordinates(spark.createDataFrame([(str(i), t, t) for i, t in enumerate(texts)], "stop_id string, stop_lat string, stop_lon string"))
     assert [r.stop_lat for r in df.orderBy(df.stop_id.cast("int")).collect()] == [-23.5, -23.5, 999.0] + [None] * 8
+
+
+def test_fields_of_the_wrong_type_are_null(spark):
+    """Made-up payload: only vehicle ids and fix times may turn numbers into text."""
+    payload = ('{"hr": 7, "l": [{"c": 12, "sl": 1, "lt0": true, "lt1": {"a": 1}, "vs": [{"p": 1, "ta": 5}, {"p": true, "ta": ["x"]}, {"p": "\\"c\\": 3"}]},'
+               ' {"c": "A", "lt0": "say \\"c\\": 5", "lt1": null, "vs": [{"p": {"c": 1}}]}]}')
+    files = spark.createDataFrame([("c0/dt=d/hh=07/a.json", payload)], "path string, payload string")
+    got = {(r.hr, r.cod_linha, r.letreiro_origem, r.letreiro_destino, r.prefixo, r.ts_posicao) for r in snap.flatten_positions(files).collect()}
+    assert got == {(None, None, None, None, "1", "5"), (None, None, None, None, None, None), (None, None, None, None, '"c": 3', None),
+                   (None, "A", 'say "c": 5', None, None, None)}
+
+
+def test_small_groups_are_counted_exactly(spark):
+    rows = spark.range(3000).selectExpr("cast(id as string) as cod_linha", "explode(sequence(1, 5 + id % 95)) as n")
+    found = fleet.distinct_vehicles_approx(rows.selectExpr("'d' as dt", "cod_linha", "concat(cod_linha, '-', n) as prefixo"))
+    assert found.filter("veiculos_aprox != registros").count() == 0
+
+
+def test_reports_read_a_lake_as_well_as_landed_files(spark, sf001, tmp_path):
+    from buslake.plans import fleet as reports, tables
+    from buslake.sources.snapshots import land_snapshots
+
+    landed, lake = tables.snapshots(spark, sf001), str(tmp_path)
+    land_snapshots(landed, telemetry.lake_paths(lake)["bronze"])
+    telemetry.ingest_positions(spark, landed, telemetry.lake_paths(lake)["silver"])
+    for report in (reports.accessible_fleet_share, reports.stale_positions, reports.vehicle_latest_state):
+        assert sorted(map(str, report(spark, lake).collect())) == sorted(map(str, report(spark, sf001).collect()))
