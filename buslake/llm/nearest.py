@@ -32,14 +32,14 @@ NONE = np.iinfo(np.int64).min
 def integer_vectors(vectors: DataFrame, column: str, scale: int = 256) -> DataFrame:
     """(vec_id, v): every component x as floor(scale * x).
 
-    Vectors that are NULL or hold a NULL, non-finite or over-large component
-    (2**40 or more) take no part, nor do rows without an id.
+    Vectors that are NULL or hold a NULL or non-finite component take no part,
+    nor do rows without an id.
     """
     v = F.transform(F.col(column), lambda x: x.cast("double") * scale)
-    valid = F.forall("v", lambda x: F.coalesce(F.abs(x) < float(1 << 40), F.lit(False)))
+    valid = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     return (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v"))
             .filter(F.col("vec_id").isNotNull() & F.col("v").isNotNull()).filter(valid)
-            .withColumn("v", F.transform("v", lambda x: F.floor(x).cast("double"))))
+            .withColumn("v", F.transform("v", lambda x: F.when(F.abs(x) < float(1 << 53), F.floor(x).cast("double")).otherwise(x))))
 
 
 def matrix(column: pa.Array, width: int = 0) -> np.ndarray:
@@ -51,6 +51,11 @@ def matrix(column: pa.Array, width: int = 0) -> np.ndarray:
     return out
 
 
+def whole(x: np.ndarray, kind: type) -> np.ndarray:
+    """Whole numbers held as doubles, as another type; ``object`` gives integers of any size."""
+    return np.vectorize(int, otypes=[object])(x) if kind is object else x.astype(kind)
+
+
 class BallTree:
     """Nodes of at most ``LEAF`` vectors, split across the widest pair of directions."""
 
@@ -81,7 +86,10 @@ class BallTree:
         scores = np.full((len(queries), k), NONE)
         found = np.full((len(queries), k), np.iinfo(np.int64).max)
         norms, done = np.linalg.norm(queries, axis=1), np.zeros(len(queries), bool)
-        bound = lambda node, some: queries[some] @ self.nodes[node][0] + norms[some] * self.nodes[node][1] * (1 + 1e-9) + 1
+        # Rounding grows with both lengths.
+        slack = [1e-12 * np.linalg.norm(centre) for centre, *_ in self.nodes]
+        bound = lambda node, some: (queries[some] @ self.nodes[node][0]
+                                    + norms[some] * (self.nodes[node][1] * (1 + 1e-9) + slack[node]) + 1)
         queue = [(0.0, 0, np.arange(len(queries)))] if self.nodes else []
         while queue:
             _, node, some = heapq.heappop(queue)
@@ -100,9 +108,14 @@ class BallTree:
                     if len(part):
                         heapq.heappush(queue, (-float(value.max()), child, part))
                 continue
-            exact = np.float64 if norms.max() * np.linalg.norm(self.vectors[rows], axis=1).max() < 2 ** 52 else np.int64
-            new = (queries[some].astype(exact) @ self.vectors[rows].T.astype(exact)).astype(np.int64)
-            new[query_ids[some][:, None] == self.ids[rows]] = NONE
+            largest = norms[some].max() * np.linalg.norm(self.vectors[rows], axis=1).max()
+            exact = np.float64 if largest < 2 ** 52 else np.int64 if largest < 2 ** 62 and max(
+                np.abs(queries[some]).max(), np.abs(self.vectors[rows]).max()) < 2 ** 62 else object
+            new = whole(queries[some], exact) @ whole(self.vectors[rows], exact).T
+            new[query_ids[some][:, None] == self.ids[rows]] = int(NONE)
+            if exact is object and not -2 ** 63 <= new.min() <= new.max() < 2 ** 63:
+                raise OverflowError("an inner product does not fit a 64-bit integer")
+            new = new.astype(np.int64)
             better = (new.max(axis=1) >= np.maximum(scores[some, -1], floor[some].astype(np.int64)))
             done[some] |= first_leaf
             some, new = some[better], new[better]
@@ -154,7 +167,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         kth = seen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") == k).toArrow()
         floor = np.full(len(ids), float(NONE))
         at = np.argsort(ids)
-        floor[at[np.searchsorted(ids, kth.column("query_id").to_numpy(), sorter=at)]] = kth.column("score").to_numpy()
+        floor[at[np.searchsorted(ids, kth.column("query_id").to_numpy(), sorter=at)]] = np.nextafter(
+            kth.column("score").to_numpy().astype(np.float64), -np.inf)
         best = (dealt.mapInArrow(_search(wanted, spark.sparkContext.broadcast(floor), k, False), schema)
                 .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
                 .select("query_id", "rank", "vec_id", "score"))

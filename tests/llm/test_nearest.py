@@ -31,3 +31,18 @@ def test_few_and_no_vectors(spark):
     got = [tuple(r) for r in nearest.nearest(v, v.filter("vec_id = 0"), 5).collect()]
     assert got == [(0, 1, 1, 2 * 256 ** 2), (0, 2, 2, 0)]
     assert nearest.nearest(v.limit(0), v.limit(0), 5).collect() == []
+
+
+def test_large_components_are_exact(spark):
+    rows = [(0, [5e9, 1.0]), (1, [3.0, 2.0]), (2, [-3.0, 4.0]), (3, [float(1 << 12), 1.0]), (4, [3.0, 2.0 + 1 / 256])]
+    v = nearest.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "embedding")
+    whole = {i: [int(x * 256 // 1) for x in e] for i, e in rows}
+    got = {(r.query_id, r.vec_id): r.score for r in nearest.nearest(v, v, 4).collect()}
+    assert got == {(a, b): sum(x * y for x, y in zip(whole[a], whole[b])) for a in whole for b in whole if a != b}
+
+
+def test_scores_beyond_a_long_fail_clearly(spark):
+    df = spark.createDataFrame([(0, [1e30]), (1, [1e30])], "vec_id long, embedding array<double>")
+    v = nearest.integer_vectors(df, "embedding")
+    with pytest.raises(Exception, match="does not fit"):
+        nearest.nearest(v, v, 1).collect()
