@@ -20,9 +20,13 @@ Then some rounds compare each document with a few others of its keys, which
 joins a group into one component however large it is. Only documents whose
 components still differ after that are all compared with each other.
 
-Before texts are compared, a bitmap filter drops pairs that cannot be similar.
-Every shingle flips one of 256 bits of its document. Two documents' bits differ
-in at most as many places as their sets do, so the filter loses no link.
+Before texts are compared, two filters drop pairs that are not similar. Every
+shingle flips one of 256 bits of its document; two documents' bits differ in at
+most as many places as their sets do. That says little about long documents,
+whose bits are all mixed. For them one random bit is kept of the smallest hash
+in each of 256 ranges. Similar documents mostly have the same smallest hashes,
+and documents that only share a passage do not. ``MARGIN`` makes it less likely
+that this drops a similar pair than that two different shingles hash alike.
 """
 
 from __future__ import annotations
@@ -47,9 +51,13 @@ FREQUENT = 16
 FREQUENT_TABLE = 1 << 20
 # Rounds of comparing with few others, how many those are, and how many of the 64 bits of two
 # sketches may differ for it. They only decide what is compared early, not what is found.
-ROUNDS, PARTNERS, SKETCH_BITS = 2, 12, 16
-# The 256 parity bits of a document.
+ROUNDS, PARTNERS, SKETCH_BITS = 1, 12, 16
+# The 256 parity bits of a document, and the bits of its smallest hashes.
 PARITY = ["p0", "p1", "p2", "p3"]
+LOWEST = ["m0", "m1", "m2", "m3"]
+MARKS = [*PARITY, *LOWEST]
+# Sets from this size on are compared by their smallest hashes too, up to so many standard deviations from the expected difference.
+LONG, MARGIN = 512, 8
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -65,15 +73,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profile = ["doc_id", "n_shingles", "d1", "d2", "sketch", *PARITY]
+    profile = ["doc_id", "n_shingles", "d1", "d2", "sketch", *MARKS]
     sets = staged(docs.mapInArrow(_profiles(size, profile), ", ".join(f"{c} long" for c in profile)), "sets")
     full = sets.filter("n_shingles > 0 and doc_id is not null")
     # Equal sets: every document points to the smallest with the same set.
     same = ["n_shingles", "d1", "d2"]
     first = full.groupBy(*same).agg(F.min("doc_id").alias("rep"))
-    reps = staged(full.join(first, same).select("doc_id", "rep", F.col("n_shingles").alias("n"), "sketch", *PARITY).distinct(), "reps")
+    reps = staged(full.join(first, same).select("doc_id", "rep", F.col("n_shingles").alias("n"), "sketch", *MARKS).distinct(), "reps")
     nodes = reps.select(F.col("rep").alias("node")).distinct()
-    marks = reps.filter("doc_id = rep").select("rep", "n", *PARITY)
+    marks = reps.filter("doc_id = rep").select("rep", "n", *MARKS)
 
     hits = staged(_shared_keys(docs, size, percent).join(reps.filter("doc_id = rep"), "doc_id")
                   .select("key", "rep", "n", "sketch", "least").distinct(), "hits")
@@ -83,13 +91,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         near = staged(_plausible(_few_partners(main, open_, number, percent), marks, percent), "near")
         found = staged(_verified(docs, near, size, percent), "links")
         links = found if links is None else links.unionByName(found)
-        last = number == ROUNDS - 1
-        parts = staged(connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-                       if last else _nearby(nodes, links), "parts")
+        parts = staged(connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "parts")
 
     main, open_ = _split_keys(hits, parts)
     open_ = staged(open_.drop("sketch").join(marks, ["rep", "n"]), "open")
-    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("rep", "n", "least", "component", *PARITY)]
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("rep", "n", "least", "component", *MARKS)]
     across = (open_.join(main, "key").filter("component != main").select("key", *side("x"))
               .join(open_.select("key", *side("y")), "key").filter("component_x != component_y")
               .filter(_may_be_similar("x", "y", percent)))
@@ -116,19 +122,6 @@ def _split_keys(hits: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame
     return main, placed.join(main.select("key"), "key", "left_semi")
 
 
-def _nearby(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, component) with the smallest node within two links.
-
-    Much cheaper than whole components. Nodes that get the same one are
-    connected, so they need no comparison; connected nodes may still differ.
-    """
-    ways = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("a").alias("other")))
-    first = ways.groupBy("node").agg(F.min("other").alias("m")).select(F.col("node").alias("other"), F.least("node", "m").alias("m"))
-    second = ways.join(first, "other").groupBy("node").agg(F.min("m").alias("m"))
-    return nodes.join(second, "node", "left").select("node", F.coalesce("m", "node").alias("component"))
-
-
 def _few_partners(main: DataFrame, open_: DataFrame, number: int, percent: int) -> DataFrame:
     """Pairs (a, b): documents outside a key's main component with one inside, at most ``PARTNERS`` for each document."""
     chance = F.xxhash64("rep", "key", F.lit(number))
@@ -143,15 +136,19 @@ def _few_partners(main: DataFrame, open_: DataFrame, number: int, percent: int)
 
 
 def _may_be_similar(a: str, b: str, percent: int) -> str:
-    """False only for pairs whose set sizes or parity bits rule the similarity out."""
-    apart = " + ".join(f"bit_count({p}_{a} ^ {p}_{b})" for p in PARITY)
+    """False for pairs whose set sizes, parity bits or smallest hashes rule the similarity out."""
+    apart = lambda bits: " + ".join(f"bit_count({p}_{a} ^ {p}_{b})" for p in bits)
+    # A range's smallest hashes differ with a chance of 1 - percent / 100 at most, and then half of their bits do.
+    chance = (100 - percent) / 200
+    most = int(256 * chance + MARGIN * (256 * chance * (1 - chance)) ** 0.5) + 1
     return (f"100 * least(n_{a}, n_{b}) >= {percent} * greatest(n_{a}, n_{b})"
-            f" and {100 + percent} * ({apart}) <= {100 - percent} * (n_{a} + n_{b})")
+            f" and {100 + percent} * ({apart(PARITY)}) <= {100 - percent} * (n_{a} + n_{b})"
+            f" and (least(n_{a}, n_{b}) < {LONG} or {apart(LOWEST)} <= {most})")
 
 
 def _plausible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that the bitmap filter leaves."""
-    side = lambda x: marks.select(F.col("rep").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", *PARITY)))
+    side = lambda x: marks.select(F.col("rep").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", *MARKS)))
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(_may_be_similar("a", "b", percent)).select("a", "b").distinct()
 
 
@@ -177,6 +174,7 @@ def _profiles(size: int, names: list[str]):
     Bit i of the sketch is a random bit of the smallest hash in the i-th of 64 ranges.
     """
     edges, bits = np.arange(64, dtype=np.uint64) << np.uint64(58), np.arange(64, dtype=np.uint64)
+    ranges = np.arange(256, dtype=np.uint64) << np.uint64(56)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -186,10 +184,13 @@ def _profiles(size: int, names: list[str]):
                 found = shingles(words, size)
                 again = mix(found ^ np.uint64(BASE))
                 rows[:3, i] = len(found), found.sum(), again.sum()
-                rows[4:, i] = parity(again)
+                rows[4:8, i] = parity(again)
                 if len(found):
                     at = np.searchsorted(found, edges)
                     rows[3, i] = ((again[at % len(found)] & np.uint64(1)) << bits).sum()
+                if len(found) >= LONG:
+                    lowest = again[np.searchsorted(found, ranges) % len(found)] >> np.uint64(1) & np.uint64(1)
+                    rows[8:, i] = np.packbits(lowest.astype(np.uint8)).view(np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(r.view(np.int64)) for r in rows)], names=names)
     return run
 
