@@ -49,3 +49,23 @@ def test_placeholder_latitude_covers_few_cells(spark):
 def test_answer_followed_by_junk_has_no_address(spark):
     df = spark.createDataFrame([('{"address":{"road":"X"}} junk',), ('{"address":{"road":"X"}}',)], "r string")
     assert [r[0] for r in df.select(*address_fields("r")).collect()] == [None, "X"]
+
+
+def test_batch_and_incremental_refresh_share_one_lake(spark, tmp_path):
+    """All seven tables equal a fresh batch refresh, the latest snapshot included; repeating a step changes nothing."""
+    path = lambda h, m: f"c00/dt=2026-03-04/hh={h}/posicao_20260304_{h}{m}00.json"
+    early, late = [snapshot(path("08", "00"), [1, 2]), snapshot(path("09", "00"), [1])], [snapshot(path("09", "30"), [3])]
+
+    def contents(name):
+        p = t.lake_paths(str(tmp_path / name))
+        stored = [t.read_positions(spark, p["silver"]), t.read_summary(spark, p["summary"]),
+                  spark.read.parquet(f"{p['gold']}/{t.LATEST_FOLDER}"), *(t.read_gold(spark, p["gold"], g) for g in t.GOLD_TABLES)]
+        return [sorted(map(str, df.collect())) for df in stored]
+
+    t.telemetry_refresh(spark, landed(spark, early + late), str(tmp_path / "whole"))
+    t.telemetry_refresh(spark, landed(spark, early), str(tmp_path / "shared"))
+    for _ in range(2):
+        t.refresh_landed(spark, landed(spark, late), str(tmp_path / "shared"))
+        assert contents("shared") == contents("whole")
+    t.telemetry_refresh(spark, landed(spark, early + late), str(tmp_path / "shared"))
+    assert contents("shared") == contents("whole")
