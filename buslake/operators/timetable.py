@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -228,6 +229,41 @@ def calendar_service_dates(calendar: DataFrame) -> DataFrame:
             .select("service_id", "data"))
 
 
+def trip_dates(trips: DataFrame, dates: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, trip_id, datas): the dates on which each trip runs under ``keys``, each once however often its row repeats.
+
+    ``dates`` holds (service_id, data). A trip takes part with one row until
+    its dates are exploded.
+    """
+    per_service = dates.groupBy("service_id").agg(F.collect_set("data").alias("datas"))
+    return (trips.join(per_service, "service_id").groupBy(*keys, "trip_id")
+            .agg(F.array_distinct(F.flatten(F.collect_set("datas"))).alias("datas")))
+
+
+def fleet_requirement(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """(route_id, data, hora, frota_necessaria): the most trips of a route under way at one moment of an hour.
+
+    Service dates from ``first`` to ``last`` count; their trips may run on into
+    the next date. A trip needs its vehicle from its first to just before its
+    last timed stop. Trips are cut at full hours, and their starts and ends
+    are added up by second before they are ordered. A route's hour therefore
+    never has more than 3,600 rows to go through, however many trips it has.
+    """
+    dates = calendar_service_dates(calendar).filter(F.col("data").between(F.lit(first), F.lit(last)))
+    spans = trip_planned_duration(stop_times).filter("fim_s > inicio_s").select("trip_id", "inicio_s", "fim_s")
+    hours = (trip_dates(trips, dates, ["route_id"]).join(spans, "trip_id")
+             .select("route_id", "datas", "inicio_s", "fim_s", F.explode(F.expr("sequence(inicio_s div 3600, (fim_s - 1) div 3600)")).alias("h"))
+             .select("route_id", F.explode("datas").alias("dia"), "h", F.greatest(F.col("inicio_s") - F.col("h") * 3600, F.lit(0)).alias("de"),
+                     F.least(F.col("fim_s") - F.col("h") * 3600, F.lit(3600)).alias("ate")))
+    moments = F.array(F.struct(F.col("de").alias("s"), F.lit(1).alias("n")), F.struct(F.col("ate").alias("s"), F.lit(-1).alias("n")))
+    hour = ["route_id", "data", "hora"]
+    changes = (hours.select("route_id", F.expr("date_add(dia, cast(h div 24 as int))").alias("data"), F.expr("cast(h % 24 as int)").alias("hora"),
+                            F.inline(moments))
+               .filter("s < 3600").groupBy(*hour, "s").agg(F.sum("n").alias("n")))
+    under_way = F.sum("n").over(Window.partitionBy(*hour).orderBy("s"))
+    return changes.select(*hour, under_way.alias("n")).groupBy(*hour).agg(F.max("n").alias("frota_necessaria"))
+
+
 def feed_validation(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame,
                     routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Counts of reference and value violations in a timetable, one row per check.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from buslake.functions.clock import departure_hour
 from buslake.functions.geo import coerce_coordinate
+from buslake.operators import running
 from buslake.operators import service as sv
 from buslake.operators import snapshots as snap
 from buslake.operators import telemetry as tel
@@ -46,6 +47,18 @@ def excess_waiting_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sv.excess_waiting(sv.single_headways(sv.stop_visits(snapped)), planned)
 
 
+def trip_completion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that buses ran against the timetable, to find cancelled service."""
+    run = running.trips_run(tables.source(spark, tables_dir, "vehicle_fixes"))
+    return running.trip_completion(run, *[tables.gtfs(spark, tables_dir, n) for n in ("trips", "stop_times", "calendar")])
+
+
+def segment_running_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long buses take from stop to stop by hour, to find slow stretches."""
+    stops = load_stops(tables.gtfs(spark, tables_dir, "stops"))
+    return running.segment_times(sv.passing_fixes(tables.vehicle_fixes(spark, tables_dir), stops), stops)
+
+
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read, kept and dropped at each cleaning step, one row per metric.
 

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 HUB_STOP = "1000"
 # The weekday morning of the travel-time report: 07:00 on a Wednesday.
 TRAVEL_DATE, TRAVEL_START_S = dt.date(2026, 3, 4), 7 * 3600
+# The service week of the fleet requirement.
+WEEK = dt.date(2026, 3, 2), dt.date(2026, 3, 8)
 
 
 # ---- jobs ---------------------------------------------------------------------------------
@@ -205,3 +207,8 @@ def hub_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     rides = journeys.timed_rides(_t(spark, tables_dir, "stop_times"), running)
     arrivals = journeys.earliest_arrivals(rides, HUB_STOP, TRAVEL_START_S)
     return arrivals.select("stop_id", "chegada_s", ((F.col("chegada_s") - TRAVEL_START_S) / 60.0).alias("minutos"))
+
+
+def planned_fleet_requirement(spark: SparkSession, tables_dir: str, first: dt.date = WEEK[0], last: dt.date = WEEK[1]) -> DataFrame:
+    """Vehicles that the timetable needs at once, per route and hour."""
+    return tt.fleet_requirement(*[_t(spark, tables_dir, n) for n in ("trips", "stop_times", "calendar")], first, last)
