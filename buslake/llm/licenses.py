@@ -1,15 +1,16 @@
 """License notices in texts: an exact set-similarity join with notice templates.
 
-A line matches a template if it holds at least ``threshold`` of the template's
-distinct words; so does a run of as many words as the template has, wherever
-lines break in it. Such runs are looked for in overlapping blocks of words.
+A line of about the template's length matches it if it holds at least
+``threshold`` of the template's distinct words; so does a run of as many words
+as the template has, wherever lines break in it. Such runs are looked for in overlapping blocks of words.
 Words are ordered by how many documents have them, rare ones first. A matching
 line or block must have one of a template's first few words, so only these are
 joined (prefix filter); those with too few template words are never candidates
 (length filter), and where in both orders the shared word stands bounds what
 can still match (positional filter). Candidates are verified; they must have
-the template's words that its label names, such as the version number, and
-none that only a more specific template has.
+the template's words that its label names, such as the version number, speak
+of a license where the template does, and have no word that only a more
+specific template has.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases that name a license by themselves.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+# A line may have this many times the words of a template and still be compared with it as a whole.
+ROOM = 1.5
 # Wording of common notices, by label.
 TEMPLATES = (
     ("mit", "Released under the MIT License"),
@@ -45,16 +48,17 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), NO_WORD), "")
 
 
-def _telling_words(templates) -> list[tuple[list[str], list[str]]]:
-    """For each template, the words that a match must have and those it must not have.
+def _telling_words(templates) -> list[tuple[list[str], list[str], list[str]]]:
+    """For each template, the words that a match must have, those of which it must have one, and those it must not have.
 
     It must have the words of the label, but for the 0 of versions such as 2.0,
-    which notices often leave out. It must not have what another label's
-    template adds to all of this one's words.
+    which notices often leave out, and one of the words for a license that the
+    template has: "MIT released the code under embargo" is no notice. It must
+    not have what another label's template adds to all of this one's words.
     """
     split = lambda text: {w for w in re.split(NO_WORD, text.translate(str.maketrans(UPPER, LOWER))) if w}
     words = [(label, split(text)) for label, text in templates]
-    return [(sorted(own & split(label) - {"0"}),
+    return [(sorted(own & split(label) - {"0"}), sorted(own & {"license", "licensed"}),
              sorted({w for other, more in words if other != label and own < more for w in more - own}))
             for label, own in words]
 
@@ -72,8 +76,8 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8)
     spark = docs.sparkSession
     notices = (spark.createDataFrame([(i, *template, *telling) for i, (template, telling)
                                       in enumerate(zip(templates, _telling_words(templates)))],
-                                     "template int, label string, text string, required array<string>, barred array<string>")
-               .select("template", "label", "required", "barred", F.array_distinct(words_of(F.col("text"))).alias("wanted"),
+                                     "template int, label string, text string, required array<string>, naming array<string>, barred array<string>")
+               .select("template", "label", "required", "naming", "barred", F.array_distinct(words_of(F.col("text"))).alias("wanted"),
                        F.size(words_of(F.col("text"))).alias("length"))
                .withColumn("need", F.ceil(F.size("wanted") * threshold).cast("int")))
     # The templates are part of the call: their words fit into the plan.
@@ -98,8 +102,9 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8)
         lasts.append(F.when(there, F.col("n_words") - length - count(F.substring_index("padded", spaced, -1))))
         labels.append(F.when(there, F.lit(label)))
     # Template words of every line that has enough of them.
-    lines = F.filter(F.transform(F.split("text", r"[\r\n]+"), lambda x: F.array_intersect(words_of(x), vocabulary)),
-                     lambda x: F.size(x) >= least)
+    lines = F.filter(F.transform(F.transform(F.split("text", r"[\r\n]+"), words_of),
+                                 lambda x: F.struct(F.array_intersect(x, vocabulary).alias("part"), F.size(x).alias("size"))),
+                     lambda x: F.size(x.part) >= least)
     # Blocks of twice the longest template, one starting every ``longest`` words, hold every run
     # of that length. Words of no template are blank. The outer array binds the words once.
     marked = F.transform("words", lambda w: F.when(w.isin(template_words), w).otherwise(""))
@@ -120,18 +125,20 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = 0.8)
     order = F.array(*map(F.lit, sorted(template_words, key=lambda w: (documents.get(w, 0), w))))
     ordered = notices.withColumn("wanted", F.array_intersect(order, "wanted"))
     prefix = ordered.select("*", F.explode(F.expr("slice(wanted, 1, size(wanted) - need + 1)")).alias("word"))
-    parts = (judged.select("row", F.lit(True).alias("whole"), F.explode("lines").alias("part"))
-             .unionByName(judged.select("row", F.lit(False).alias("whole"), F.explode("blocks").alias("part"))).distinct()
+    parts = (judged.select("row", F.inline("lines"))
+             .unionByName(judged.select("row", F.explode("blocks").alias("part"), F.lit(None).cast("int").alias("size"))).distinct()
+             .withColumn("whole", F.col("size").isNotNull())
              .withColumn("line", F.array_intersect(order, "part")))
     after = F.least(F.size("line") - F.array_position("line", F.col("word")),
                     F.size("wanted") - F.array_position("wanted", F.col("word")))
     shared = lambda words: F.size(F.array_intersect(words, "wanted"))
-    told = lambda words: F.when((F.size(F.array_except("required", words)) == 0) & ~F.arrays_overlap(words, "barred"),
-                                shared(words)).otherwise(0)
+    told = lambda words: F.when((F.size(F.array_except("required", words)) == 0) & ~F.arrays_overlap(words, "barred")
+                                & ((F.size("naming") == 0) | F.arrays_overlap(words, "naming")), shared(words)).otherwise(0)
     # A line counts as a whole, a block by its best run of the template's length.
     best = F.when(F.col("whole"), told(F.col("part"))).otherwise(F.array_max(F.transform(
         F.sequence(F.lit(1), F.size("part")), lambda i: told(F.slice("part", i, F.col("length"))))))
-    matches = (parts.select("row", "whole", "part", "line", F.explode("line").alias("word")).join(prefix, "word")
+    matches = (parts.select("row", "whole", "size", "part", "line", F.explode("line").alias("word")).join(prefix, "word")
+               .filter(~F.col("whole") | (F.col("size") <= ROOM * F.col("length")))
                .filter((F.size("line") >= F.col("need")) & (after + 1 >= F.col("need"))).filter(shared("line") >= F.col("need"))
                .withColumn("held", best).filter(F.col("held") >= F.col("need"))
                .groupBy("row").agg(F.collect_set("label").alias("notices"), F.max(F.col("held") / F.size("wanted")).alias("best")))

@@ -39,9 +39,11 @@ def by_hand(text):
     for label, template in TEMPLATES:
         wanted, length = set(words(template)), len(words(template))
         must, never = (set(x.split()) for x in TELLING[label])
-        for part in lines + [own[i:i + length] for i in range(len(own))]:
+        naming = wanted & {"license", "licensed"}
+        for part in [line for line in lines if len(line) <= 1.5 * length] + [own[i:i + length] for i in range(len(own))]:
             share = len(wanted & set(part)) / len(wanted)
-            if share >= 0.8 and must & wanted <= set(part) and not never & set(part):
+            if share >= 0.8 and must & wanted <= set(part) and not never & set(part) \
+                    and (not naming or naming & set(part)):
                 found.add(label)
                 best = max(best, share)
     return (len(own), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
@@ -56,6 +58,13 @@ def test_finds_notices_that_lines_break(spark):
     assert {r.doc_id: r.labels for r in find_licenses(docs).collect()} == {1: "bsd", 2: "mpl-2.0"}
 
 
+def test_leaves_ordinary_sentences_alone(spark):
+    texts = ["The MIT team released the data under embargo.", "Yesterday MIT released the code under embargo.",
+             "Version 2 of the Apache helicopter is licensed under an export license; 0 were sold."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.labels, r.score) for r in find_licenses(docs).collect()} == {("", 0.0)}
+
+
 def test_tells_versions_apart(spark):
     docs = spark.createDataFrame([
         (1, "This work is licensed under the GNU General Public License, version 3."), (2, "Licensed under CC BY-NC 4.0."),
