@@ -191,8 +191,11 @@ def links_within(grouped: DataFrame, threshold: float) -> DataFrame:
     """
     reach = math.acos(threshold)
     sizes = grouped.groupBy("component").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    # Stored, so that Spark knows how few groups there are and need not gather a large one to join its size.
+    sizes = staged(sizes, "sizes")
     dealt = (grouped.join(sizes, "component")
-             .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK))))
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK)))
+             .repartition("component", "block"))
     blocks = staged(dealt.groupBy("component", "block").agg(F.collect_list(F.struct("node", "copies", "v")).alias("items"))
                     .mapInArrow(_with_balls, "component long, block long, items array<struct<node:long,copies:long,v:binary>>, "
                                              "copies long, centre binary, radius double"), "blocks")
