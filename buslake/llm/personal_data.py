@@ -32,6 +32,19 @@ TOKEN = (r"(?:\G|(?<![A-Za-z0-9@_+./:#-]))(?:"
          r"(?:(?<=[A-Z0-9)])(?:\x20(?=[A-Z0-9(]))?+(?:[A-Z]{4}\x20)?+" + GROUP + r")++"
          r"|(?=[A-Za-z@_+./:#-]{0,32}[0-9])[A-Za-z0-9@_+./:#-]{6,}+)")
 SPAN = "array<struct<start: long, end: long, value: string, context: string>>"
+# Appending to an array copies it, so long lists are built block by block.
+BLOCK = 256
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often inner functions refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """The elements of an array in arrays of up to ``BLOCK``; one empty array for none."""
+    last = lambda all_: F.floor(F.greatest(F.size(all_) - 1, F.lit(0)) / BLOCK).cast("int")
+    return _bound(items, lambda all_: F.transform(F.sequence(F.lit(0), last(all_)), lambda b: F.slice(all_, b * BLOCK + 1, F.lit(BLOCK))))
 
 
 def _digits(text: Column) -> Column:
@@ -75,7 +88,8 @@ def _matches(text: str, pattern: str, hint: Column) -> Column:
     steps = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda gap, value: F.struct(
         F.length(gap).cast("long").alias("gap"), value.alias("value"),
         F.lower(F.regexp_replace(F.regexp_extract(F.substring(gap, -80, 80), r"(\S+\s+\S+)\s*$", 1), r"\s+", " ")).alias("context")))
-    empty = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
+    start = F.lit(0).cast("long").alias("at")
+    none = F.array().cast(SPAN)
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
@@ -83,7 +97,26 @@ def _matches(text: str, pattern: str, hint: Column) -> Column:
         return F.struct(end.alias("at"), F.array_append(state["spans"], F.struct(
             start.alias("start"), end.alias("end"), x["value"].alias("value"), x["context"].alias("context"))).alias("spans"))
 
-    return F.when(hint, F.aggregate(steps, empty, step, lambda s: s["spans"])).otherwise(F.array().cast(SPAN))
+    def shift(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (state["at"] + s["start"]).alias("start"), (state["at"] + s["end"]).alias("end"), s["value"], s["context"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.array_append(state["blocks"], moved).alias("blocks"))
+
+    # Places within each block first, then those of the blocks.
+    placed = F.transform(_blocks(steps), lambda block: F.aggregate(block, F.struct(start, none.alias("spans")), step))
+    spans = F.aggregate(placed, F.struct(start, F.array().cast(f"array<{SPAN}>").alias("blocks")), shift,
+                        lambda s: F.flatten(s["blocks"]))
+    return F.when(hint, spans).otherwise(none)
+
+
+def _apart(tokens: Column, base: Column) -> Column:
+    """The tokens that overlap none of the spans in ``base``."""
+    ranges = F.transform(_blocks(base), lambda b: F.struct(
+        F.array_min(F.transform(b, lambda s: s["start"])).alias("start"),
+        F.array_max(F.transform(b, lambda s: s["end"])).alias("end"), b.alias("spans")))
+    meets = lambda t: lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])
+    return _bound(ranges, lambda all_: F.filter(tokens, lambda t: ~F.exists(
+        F.filter(all_, meets(t)), lambda r: F.exists(r["spans"], meets(t)))))
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 3, support: int = 3, trust: float = 0.8) -> DataFrame:
@@ -106,8 +139,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, support: int = 3, trust
     found = staged(spans, "spans")
 
     base = F.concat(*map(_labelled, FORMATS))
-    free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    mentions = found.select("row", "doc_id", base.alias("base"), "tokens").withColumn("tokens", free)
+    mentions = staged(found.select("row", "doc_id", base.alias("base"), "tokens")
+                      .withColumn("tokens", _apart(F.col("tokens"), F.col("base"))), "mentions")
     seeds = mentions.select(F.explode("base").alias("s")).select("s.kind", "s.context", "s.value").distinct()
     tokens = mentions.select("row", F.explode("tokens").alias("s")).select("row", "s.*").filter("context != ''")
     graph = staged(seeds.filter("context != ''").select("context", "value", "kind")
@@ -144,14 +177,20 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         *(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")), "rows")
     spans = (find_personal_data(rows).select("doc_id", F.array_sort(F.transform(
         F.concat("base", "learnt"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-        .alias("spans")).filter(F.size("spans") > 0))
+        .alias("spans")).filter(F.size("spans") > 0).select("doc_id", _blocks(F.col("spans")).alias("blocks")))
     spans = staged(spans, "masked")
-    # What is left of overlapping spans gets one mask.
-    masked = F.expr("""aggregate(spans, struct(0L as at, array(cast('' as string)) as parts),
-        (a, s) -> if(s.start < a.at, struct(greatest(a.at, s.end) as at, a.parts as parts),
-                     struct(s.end as at, array_append(a.parts,
-                         concat(substring(text, cast(a.at + 1 as int), cast(s.start - a.at as int)), '[', s.kind, ']')) as parts)),
-        a -> concat(array_join(a.parts, ''), substring(text, cast(a.at + 1 as int))))""")
+    # What is left of overlapping spans gets one mask. Each block of spans works on its own piece of the text.
+    masked = F.expr("""aggregate(blocks, struct(0L as at, text as rest, array(cast('' as string)) as parts),
+        (a, block) -> aggregate(block,
+            struct(a.at as at, substring(a.rest, 1, cast(array_max(transform(block, s -> s.end)) - a.at as int)) as piece,
+                   array(cast('' as string)) as parts),
+            (b, s) -> if(s.start < b.at, struct(greatest(b.at, s.end) as at, b.piece as piece, b.parts as parts),
+                         struct(s.end as at, b.piece as piece, array_append(b.parts, concat(
+                             substring(b.piece, cast(b.at - a.at + 1 as int), cast(s.start - b.at as int)),
+                             '[', s.kind, ']')) as parts)),
+            b -> struct(b.at as at, substring(a.rest, cast(b.at - a.at + 1 as int)) as rest,
+                        array_append(a.parts, array_join(b.parts, '')) as parts)),
+        a -> concat(array_join(a.parts, ''), a.rest))""")
     return rewritten(rows, spans, masked).select(*("text" if c == "text" else F.col(f"others.`{c}`") for c in docs.columns))
 
 

@@ -43,6 +43,20 @@ def test_formats_equal_plain_patterns(spark):
     assert len(got) == len(texts)
 
 
+def test_texts_with_very_many_matches(spark):
+    # Made-up addresses, more than are placed in one block.
+    parts = [f"é u{i}@x{i % 7}.de" if i % 3 else f"1.2.3.{i % 300}," for i in range(3000)]
+    text = " ".join(parts)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [tuple(s) for s in find_personal_data(docs).first().base] == by_hand(text)
+    spans = sorted((start, end, kind) for kind, start, end in by_hand(text))
+    masked, at = [], 0
+    for start, end, kind in spans:
+        masked += [text[at:start], f"[{kind}]"]
+        at = end
+    assert mask_personal_data(docs).first().text == "".join(masked) + text[at:]
+
+
 def test_learns_identifiers_from_context(spark):
     # Made-up phone numbers of a known format, and one of an unknown format after the same words.
     rows = [(i, f"Note {i}: please call me at +1 (743) 555-38{i:02d} soon", "x") for i in range(20)]
