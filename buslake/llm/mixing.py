@@ -144,10 +144,14 @@ def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, with its source's size and target."""
+    """How many words of each document the mix takes, with its source's size and target.
+
+    ``shards`` lists the output shards that take them, each with its words; NULL if none does.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
     draws, sources, sized = mix_sources(docs)
-    taken = draws.groupBy("doc_id").agg(F.sum("taken").alias("taken"))
+    taken = (draws.filter("doc_id is not null").groupBy("doc_id", "shard").agg(F.sum("taken").alias("words"))
+             .groupBy("doc_id").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "words"))).alias("shards")))
     named = sources.withColumnRenamed("source", "name")
     return (sized.join(taken, "doc_id", "left").join(named, sized.source.eqNullSafe(named.name), "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "shards"))

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from buslake.llm.mixing import mix_sources, mixed_documents, shard_quota, target_sizes
+from buslake.llm.mixing import document_mix, mix_sources, mixed_documents, shard_quota, target_sizes
 
 
 def test_targets_reshare_what_a_capped_source_cannot_take():
@@ -50,3 +50,26 @@ def test_documents_are_cut_to_what_is_taken(spark):
     mixed = mixed_documents(docs)
     assert mixed.columns == ["shard", "position", *docs.columns]
     assert sum(len(r.text.split()) for r in mixed.collect()) == 30
+
+
+def test_report_lists_each_document_with_its_shards(spark, tmp_path):
+    rows = [(i, "w " * (i % 9), "ab"[i % 2]) for i in range(400)] + [(900, None, None), (901, "x\u00a0y z", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in document_mix(spark, str(tmp_path)).collect()}
+    sizes = {i: i % 9 for i in range(400)} | {900: 0, 901: 2}
+    totals = Counter()
+    for i, _, source in rows:
+        totals[source] += sizes[i]
+    # The sources a, b and NULL weigh 5, 2 and 1; a and NULL stop at twice their size.
+    share = 1.5 * sum(totals.values())
+    targets = {"a": 2 * totals["a"], None: 2 * totals[None]}
+    targets["b"] = share - sum(targets.values())
+    assert len(got) == len(rows)
+    for i, _, source in rows:
+        r = got[i]
+        assert (r.size, r.source_size) == (sizes[i], totals[source]) and np.isclose(r.target, targets[source])
+        assert r.taken == sum(s.words for s in r.shards or []) <= 2 * r.size
+        assert len({s.shard for s in r.shards or []}) == len(r.shards or [])
+    for source, target in targets.items():
+        assert sum(got[i].taken for i, _, s in rows if s == source) == round(target)
