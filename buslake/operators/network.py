@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from buslake.functions.clock import sequence_number
+from buslake.operators.timetable import by_trip
 from buslake.session import cut_lineage
 
 
@@ -27,7 +28,7 @@ def stop_graph(stop_times: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     nodes = stop_times.select(F.col("stop_id").alias("node")).filter(F.col("node").isNotNull()).distinct()
     seq = sequence_number("stop_sequence")
-    ordered = stop_times.select("trip_id", "stop_id", seq.alias("q")).filter(F.col("q").isNotNull())
+    ordered = by_trip(stop_times.select("trip_id", "stop_id", seq.alias("q"))).filter(F.col("q").isNotNull())
     w = Window.partitionBy("trip_id").orderBy("q", "stop_id")
     pairs = (ordered.select("stop_id", F.lag("stop_id").over(w).alias("prev"))
              .filter(F.col("prev").isNotNull() & (F.col("prev") != F.col("stop_id"))))

@@ -14,6 +14,18 @@ from buslake.functions.clock import clock_seconds, departure_hour, is_clock, seq
 from buslake.functions.geo import coerce_coordinate
 from buslake.schemas import PLAN_KEYS, ROUTE_COLUMNS
 
+# Rows of one task after dealing a timetable table by trip.
+ROWS_PER_TASK = 500_000
+
+
+def by_trip(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt to tasks by trip_id, about ``ROWS_PER_TASK`` to each.
+
+    Timetables compress so well that partitions sized by their bytes would
+    hold many millions of rows, and a task's memory would grow with the table.
+    """
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, "trip_id")
+
 
 def service_day_types(calendar: DataFrame) -> DataFrame:
     """(service_id, tipo_dia) for every calendar row."""
