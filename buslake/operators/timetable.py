@@ -280,30 +280,31 @@ def feed_validation(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame
                     routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Counts of reference and value violations in a timetable, one row per check.
 
-    Stop times are read once: flagged for unknown stops and unreadable
-    departures, reduced per (trip, sequence) and then per trip. Trips are read
-    once and reduced to distinct rows with their multiplicity. The two
-    trip-level summaries meet in one full outer join, so no join is larger
-    than the number of trips.
+    Stop times are reduced per (trip, sequence) and then per trip, trips to
+    distinct rows with their multiplicity. Almost all of these keys are
+    distinct, so both are dealt to tasks by trip first: grouping them where
+    they are read would only fill memory. The two trip-level summaries meet in
+    one full outer join, so no join is larger than the number of trips. Unknown
+    stops are looked up once per stop_id.
     """
     route_ids = routes.select("route_id").distinct().withColumn("__route", F.lit(True))
     service_ids = calendar.select("service_id").distinct().withColumn("__service", F.lit(True))
-    stop_ids = stops.select("stop_id").distinct().withColumn("__stop", F.lit(True))
+    unknown_stops = (stop_times.groupBy("stop_id").agg(F.count(F.lit(1)).alias("c"))
+                     .join(stops.select("stop_id"), "stop_id", "left_anti")
+                     .agg(F.sum("c").alias("stop_times_unknown_stop")))
 
     # The id lists are outputs of distinct() shuffles: adaptive execution measures
     # them and broadcasts the small ones, with no separate counting pass.
-    flagged = (stop_times.select("trip_id", "stop_id", "stop_sequence",
-                                 (F.col("departure_time").isNotNull() & ~is_clock("departure_time")).alias("__bad"))
-               .join(stop_ids, "stop_id", "left"))
+    flagged = by_trip(stop_times.select("trip_id", "stop_sequence",
+                                        (F.col("departure_time").isNotNull() & ~is_clock("departure_time")).alias("__bad")))
     per_seq = (flagged.groupBy("trip_id", "stop_sequence")
-               .agg(F.count(F.lit(1)).alias("c"), F.count_if(F.col("__stop").isNull()).alias("us"),
-                    F.count_if("__bad").alias("ub")))
+               .agg(F.count(F.lit(1)).alias("c"), F.count_if("__bad").alias("ub")))
     per_trip_st = (per_seq.groupBy("trip_id")
                    .agg(F.sum("c").alias("st_rows"),
                         F.sum(F.when(F.col("c") > 1, F.col("c")).otherwise(0)).alias("st_rep"),
-                        F.sum("us").alias("st_unknown_stop"), F.sum("ub").alias("st_bad")))
+                        F.sum("ub").alias("st_bad")))
 
-    groups = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("c"))
+    groups = by_trip(trips).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("c"))
     typed = groups.join(route_ids, "route_id", "left").join(service_ids, "service_id", "left")
     per_trip = (typed.groupBy("trip_id")
                 .agg(F.sum("c").alias("rows"), F.sum(F.col("c") - 1).alias("copies"),
@@ -317,7 +318,6 @@ def feed_validation(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame
         F.sum("copies").alias("trips_repeated"),
         F.count_if(F.col("rows").isNotNull() & F.col("st_rows").isNull()).alias("trips_without_stop_times"),
         F.sum(F.when(F.col("rows").isNull(), F.col("st_rows")).otherwise(0)).alias("stop_times_unknown_trip"),
-        F.sum("st_unknown_stop").alias("stop_times_unknown_stop"),
         F.sum("st_rep").alias("stop_times_repeated_sequence"),
         F.sum("st_bad").alias("stop_times_unreadable_departure"))
     route_rep = (routes.groupBy("route_id").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1)
@@ -330,4 +330,4 @@ def feed_validation(trips: DataFrame, stop_times: DataFrame, calendar: DataFrame
         stack = ", ".join(f"'{c}', cast(coalesce(`{c}`, 0) as bigint)" for c in cols)
         return df.selectExpr(f"stack({len(cols)}, {stack}) as (check, n)")
 
-    return reduce(DataFrame.unionByName, [rows(totals), rows(route_rep), rows(bad_stops)])
+    return reduce(DataFrame.unionByName, [rows(totals), rows(unknown_stops), rows(route_rep), rows(bad_stops)])
