@@ -21,8 +21,8 @@ joins a group into one component however large it is. Only documents whose
 components still differ after that are all compared with each other.
 
 Before texts are compared, two filters drop pairs that are not similar. Every
-shingle flips one of 256 bits of its document; two documents' bits differ in at
-most as many places as their sets do. That says little about long documents,
+shingle flips one of 1,024 bits of its document; two documents' bits differ in
+at most as many places as their sets do. That says little about long documents,
 whose bits are all mixed. For them one random bit is kept of the smallest hash
 in each of 256 ranges. Similar documents mostly have the same smallest hashes,
 and documents that only share a passage do not. ``MARGIN`` makes it less likely
@@ -52,8 +52,8 @@ FREQUENT_TABLE = 1 << 20
 # Rounds of comparing with few others, how many those are, and how many of the 64 bits of two
 # sketches may differ for it. They only decide what is compared early, not what is found.
 ROUNDS, PARTNERS, SKETCH_BITS = 1, 12, 16
-# The 256 parity bits of a document, and the bits of its smallest hashes.
-PARITY = ["p0", "p1", "p2", "p3"]
+# The parity bits of a document, 64 to a column, and the bits of its smallest hashes.
+PARITY = [f"p{i}" for i in range(16)]
 LOWEST = ["m0", "m1", "m2", "m3"]
 MARKS = [*PARITY, *LOWEST]
 # Sets from this size on are compared by their smallest hashes too, up to so many standard deviations from the expected difference.
@@ -83,8 +83,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     nodes = reps.select(F.col("rep").alias("node")).distinct()
     marks = reps.filter("doc_id = rep").select("rep", "n", *MARKS)
 
-    hits = staged(_shared_keys(docs, size, percent).join(reps.filter("doc_id = rep"), "doc_id")
-                  .select("key", "rep", "n", "sketch", "least").distinct(), "hits")
+    hits = _bundled(staged(_shared_keys(docs, size, percent).join(reps.filter("doc_id = rep"), "doc_id")
+                           .select("key", "rep", "n", "sketch", "least").distinct(), "hits"))
     links, parts = None, nodes.withColumn("component", F.col("node"))
     for number in range(ROUNDS):
         main, open_ = _split_keys(hits, parts)
@@ -96,12 +96,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     main, open_ = _split_keys(hits, parts)
     open_ = staged(open_.drop("sketch").join(marks, ["rep", "n"]), "open")
     side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("rep", "n", "least", "component", *MARKS)]
-    across = (open_.join(main, "key").filter("component != main").select("key", *side("x"))
+    across = (open_.join(main, "key").filter("component != main").select("key", "main", "weight", *side("x"))
               .join(open_.select("key", *side("y")), "key").filter("component_x != component_y")
+              # Outside the main component a pair would meet twice at a key.
+              .filter("component_y = main or rep_x < rep_y")
               .filter(_may_be_similar("x", "y", percent)))
-    # A pair outside the main component meets twice at a key.
     rest = (across.groupBy(F.least("rep_x", "rep_y").alias("a"), F.greatest("rep_x", "rep_y").alias("b"))
-            .agg(F.count(F.lit(1)).alias("keys"),
+            .agg(F.sum("weight").alias("keys"),
                  F.min(F.least("least_x", "least_y")).alias("needed")).filter("keys >= needed").select("a", "b"))
     more = _verified(docs, staged(rest, "across"), size, percent)
     # What is known so far is one star for each component, which takes few rounds more.
@@ -112,6 +113,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def _bundled(hits: DataFrame) -> DataFrame:
+    """``hits`` with one key for all keys that the same documents have; ``weight`` is how many those are.
+
+    Texts that share a long passage share all its keys, and would meet at each
+    of them. Keys of a single document are left out.
+    """
+    members = hits.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("rep")).alias("m1"),
+                                      F.bit_xor(F.xxhash64("rep", F.lit(1))).alias("m2"))
+    bundles = (members.filter("size > 1").groupBy("size", "m1", "m2")
+               .agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("weight")).select("key", "weight"))
+    return staged(hits.join(bundles, "key"), "bundles")
+
+
 def _split_keys(hits: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(key, main) of the keys found in several components, with the commonest one, and all rows of such keys."""
     placed = staged(hits.join(parts, F.col("rep") == F.col("node")).drop("node"), "placed")
@@ -163,8 +177,9 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
 
 
 def parity(hashes: np.ndarray) -> np.ndarray:
-    """256 bits as four numbers; every hash flips one bit."""
-    flips = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256)
+    """The bits of the ``PARITY`` columns; every hash flips one bit."""
+    size = 64 * len(PARITY)
+    flips = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
 
 
@@ -184,13 +199,13 @@ def _profiles(size: int, names: list[str]):
                 found = shingles(words, size)
                 again = mix(found ^ np.uint64(BASE))
                 rows[:3, i] = len(found), found.sum(), again.sum()
-                rows[4:8, i] = parity(again)
+                rows[4:4 + len(PARITY), i] = parity(again)
                 if len(found):
                     at = np.searchsorted(found, edges)
                     rows[3, i] = ((again[at % len(found)] & np.uint64(1)) << bits).sum()
                 if len(found) >= LONG:
                     lowest = again[np.searchsorted(found, ranges) % len(found)] >> np.uint64(1) & np.uint64(1)
-                    rows[8:, i] = np.packbits(lowest.astype(np.uint8)).view(np.uint64)
+                    rows[4 + len(PARITY):, i] = np.packbits(lowest.astype(np.uint8)).view(np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(r.view(np.int64)) for r in rows)], names=names)
     return run
 

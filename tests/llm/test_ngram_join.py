@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from buslake.llm.ngram_join import drop_near_duplicates, near_duplicates, parity, prefix_keys
+from buslake.llm.ngram_join import _bundled, drop_near_duplicates, near_duplicates, parity, prefix_keys
 
 
 def brute_force(rows, size, percent):
@@ -84,3 +84,17 @@ def test_similar_sets_share_a_key(base, changed, frequent, percent):
 def test_parity_bits_differ_at_most_as_often_as_the_sets(x, y):
     bits = [parity(np.array(sorted(s), dtype=np.uint64)) for s in (x, y)]
     assert sum(int(b).bit_count() for b in bits[0] ^ bits[1]) <= len(x ^ y)
+
+
+def test_parity_bits_tell_near_misses_apart():
+    rng = np.random.default_rng(1)
+    for _ in range(20):
+        both, x, y = np.split(rng.integers(0, 2**64, 410, dtype=np.uint64, endpoint=False), [290, 350])
+        apart = sum(int(b).bit_count() for b in parity(np.concatenate([both, x])) ^ parity(np.concatenate([both, y])))
+        assert 180 * apart > 20 * 700  # similarity 0.7, so not 0.8
+
+
+def test_keys_of_the_same_documents_are_compared_once(spark):
+    rows = [(key, rep) for key in range(50) for rep in (1, 2)] + [(60, 1), (60, 3), (61, 3)]
+    found = _bundled(spark.createDataFrame(rows, "key long, rep long")).collect()
+    assert sorted((r.rep, r.weight) for r in found) == [(1, 1), (1, 50), (2, 50), (3, 1)]
