@@ -56,6 +56,8 @@ ROUNDS, PARTNERS, SKETCH_BITS = 1, 12, 16
 PARITY = [f"p{i}" for i in range(16)]
 LOWEST = ["m0", "m1", "m2", "m3"]
 MARKS = [*PARITY, *LOWEST]
+# Documents or pairs that a Python worker holds at a time.
+PART = 1024
 # Sets from this size on are compared by their smallest hashes too, up to so many standard deviations from the expected difference.
 LONG, MARGIN = 512, 8
 
@@ -183,6 +185,13 @@ def parity(hashes: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of ``PART`` rows, so that the hashes of a whole batch are never held at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PART):
+            yield batch.slice(at, PART)
+
+
 def _profiles(size: int, names: list[str]):
     """Arrow map: set size, an order-free 128-bit digest, a sketch and the parity bits of every document's shingles.
 
@@ -193,7 +202,7 @@ def _profiles(size: int, names: list[str]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in _parts(batches):
             rows = np.zeros((len(names) - 1, batch.num_rows), dtype=np.uint64)
             for i, words in hashed_words(texts_of(batch.column("text")), hasher):
                 found = shingles(words, size)
@@ -222,7 +231,7 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def low(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in _parts(batches):
             found = [np.zeros(0, np.uint64)]
             for _, words in hashed_words(texts_of(batch.column("text")), hasher):
                 own = shingles(words, size)
@@ -236,7 +245,7 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, table = WordHasher(), frequent.value
-        for batch in batches:
+        for batch in _parts(batches):
             ids = batch.column("doc_id").to_numpy()
             found, counts, least = [np.zeros(0, np.uint64)], np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int32)
             for i, words in hashed_words(texts_of(batch.column("text")), hasher):
@@ -311,7 +320,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in _parts(batches):
             sets = []
             for side in ("a", "b"):
                 ids, column = batch.column(side).to_numpy(), texts_of(batch.column(f"text_{side}"))

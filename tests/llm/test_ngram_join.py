@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from buslake.llm.ngram_join import _bundled, drop_near_duplicates, near_duplicates, parity, prefix_keys
+from buslake.llm.ngram_join import PART, _bundled, _parts, drop_near_duplicates, near_duplicates, parity, prefix_keys
 
 
 def brute_force(rows, size, percent):
@@ -98,3 +99,10 @@ def test_keys_of_the_same_documents_are_compared_once(spark):
     rows = [(key, rep) for key in range(50) for rep in (1, 2)] + [(60, 1), (60, 3), (61, 3)]
     found = _bundled(spark.createDataFrame(rows, "key long, rep long")).collect()
     assert sorted((r.rep, r.weight) for r in found) == [(1, 1), (1, 50), (2, 50), (3, 1)]
+
+
+def test_large_batches_are_worked_in_parts():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2 * PART + 5))})
+    parts = list(_parts(iter([batch])))
+    assert [p.num_rows for p in parts] == [PART, PART, 5]
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
