@@ -14,7 +14,8 @@ import pyarrow as pa
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 PIECE = 1 << 16
-GROUP = 1 << 21
+# What is held for a group of words is tens of times its text, in every worker.
+GROUP = 1 << 18
 MASK = (1 << 64) - 1
 BASE = 0x5851F42D4C957F2D
 

@@ -67,55 +67,65 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int =
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(PUNCTUATION)
         for batch in batches:
-            out = []
+            sizes, features = [], []
             for _, _, bounds, found, sentence, stops in sentences(texts_of(batch.column("text")), hasher):
                 # A sentence's repeated words count once.
                 cuts = np.searchsorted(sentence, np.searchsorted(stops, bounds - 1, side="right"))
                 cuts[0] = 0
+                packed = (sentence << 20) | found
                 for a, b in zip(cuts[:-1], cuts[1:]):
-                    pairs = np.unique(np.stack([np.tile(sentence[a:b], len(found)), found[:, a:b].ravel()]), axis=1)
-                    out.append((pairs[0] - (pairs[0, 0] if b > a else 0)).astype(np.int32).tobytes()
-                               + pairs[1].astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(out, pa.binary())],
-                                             names=["doc_id", "label", "f"])
+                    pairs = np.unique(packed[:, a:b])
+                    sizes.append(np.bincount((pairs >> 20) - (pairs[:1] >> 20)).astype(np.int32).tobytes())
+                    features.append((pairs & (WEIGHTS - 1)).astype(np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(sizes, pa.binary()),
+                                              pa.array(features, pa.binary())], names=["doc_id", "label", "sizes", "features"])
 
     def model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(i.as_py(), y.as_py(), np.frombuffer(f.as_buffer(), dtype=np.int32).reshape(2, -1))
-                for batch in batches for i, y, f in zip(*batch.columns)]
+        numbers = lambda value: np.frombuffer(value.as_buffer(), dtype=np.int32)
+        rows = [(i.as_py(), y.as_py(), numbers(s), numbers(f)) for batch in batches for i, y, s, f in zip(*batch.columns)]
         rows.sort(key=lambda row: row[:2])  # reruns add up in the same order
-        label, both = np.array([row[1] for row in rows]), [row[2] for row in rows]
+        label, sizes, features = np.array([row[1] for row in rows]), [row[2] for row in rows], [row[3] for row in rows]
         del rows
         if len(set(label)) == 2:
-            yield pa.RecordBatch.from_arrays([pa.array([train(both, label, weights, rounds).tobytes()], pa.binary())],
+            yield pa.RecordBatch.from_arrays([pa.array([train(sizes, features, label, weights, rounds).tobytes()], pa.binary())],
                                              names=["weights"])
 
     weights = np.zeros(WEIGHTS + 1, dtype=np.float32)
     weights[-1] = BIAS
     # The join sends no more than 2 * sample ids to the executors, and one task trains on that sample.
-    rows = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(features, "doc_id long, label int, f binary")
+    rows = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(features, "doc_id long, label int, sizes binary, features binary")
     fitted = rows.repartition(1).mapInArrow(model, "weights binary").collect()
     return np.frombuffer(fitted[0].weights, dtype=np.float32) if fitted else weights
 
 
-def train(features: list[np.ndarray], label: np.ndarray, weights: np.ndarray, rounds: int) -> np.ndarray:
+def train(sizes: list[np.ndarray], features: list[np.ndarray], label: np.ndarray, weights: np.ndarray, rounds: int) -> np.ndarray:
     """Minimise the noisy-or log loss with adaptive gradient steps and an L1 penalty.
 
-    Each item of ``features`` holds a document's (sentence, feature) pairs.
+    ``features`` holds the features of each document, sentence by sentence,
+    and ``sizes`` how many each of its sentences has. Both lists are emptied.
     """
     toxic, bias, n = label == 1, float(weights[-1]), len(features)
-    parts = [int(f[0].max(initial=-1)) + 1 for f in features]
+    parts = [len(s) for s in sizes]
     offset = np.cumsum([0, *parts])
     support = np.zeros(WEIGHTS, dtype=np.int32)
     for f, y in zip(features, toxic):
         if y:
-            support[np.unique(f[1])] += 1
+            support[np.unique(f)] += 1
     used = np.flatnonzero(support >= SUPPORT)
     slot = np.full(WEIGHTS, -1, dtype=np.int32)
     slot[used] = np.arange(len(used))
-    pairs = [np.stack([f[0] + np.int32(o), slot[f[1]]])[:, slot[f[1]] >= 0] for f, o in zip(features, offset)]
+    # Filled in place: thousands of small arrays would stay with the worker after training.
+    sentence, feature = np.empty((2, sum(map(len, features))), dtype=np.int32)
+    end = 0
+    for s, f, o in zip(sizes, features, offset):
+        known = slot[f]
+        kept = known >= 0
+        start, end = end, end + np.count_nonzero(kept)
+        sentence[start:end] = np.repeat(np.arange(o, o + len(s)), s)[kept]
+        feature[start:end] = known[kept]
+    sentence, feature = sentence[:end], feature[:end]
+    sizes.clear()
     features.clear()
-    sentence, feature = np.concatenate(pairs, axis=1)
-    del pairs
     steps = [slice(lo, lo + (1 << 20)) for lo in range(0, len(sentence), 1 << 20)]  # bounds what a round holds
     doc = np.repeat(np.arange(n), parts)
     w, seen = np.zeros(len(used)), np.full(len(used), 1e-8)

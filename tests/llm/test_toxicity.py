@@ -1,10 +1,12 @@
 """Toxicity from document labels: held-out accuracy, sentence spans and odd rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
 from buslake.llm import toxicity
+from buslake.llm.tokens import WordHasher
 
 
 def corpus(n=900):
@@ -41,3 +43,27 @@ def test_odd_rows_and_missing_classes(spark):
     got = toxicity.score(docs, model).collect()
     assert len(got) == 6 and all(0 <= r.score < 0.01 and not r.offending for r in got)
     assert toxicity.score(docs.limit(0), np.asarray(model)).collect() == []
+
+
+def peak_mb(run):
+    tracemalloc.start()
+    run()
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    return peak
+
+
+def test_sentences_of_a_large_batch_take_bounded_memory():
+    texts = [b"some short words of a made-up text. " * 60] * 2000
+    assert peak_mb(lambda: [None for _ in toxicity.sentences(texts, WordHasher(toxicity.PUNCTUATION))]) < 30
+
+
+def test_training_leaves_no_small_arrays_behind():
+    """Sentences of 2, 0 and 1 features; only toxic documents have feature 5, and no toxic one has feature 2."""
+    sizes = [np.array([2, 0, 1], np.int32) for _ in range(12)]
+    features = [np.array([1, 5 if i < 6 else 2, 3], np.int32) for i in range(12)]
+    weights = np.zeros(toxicity.WEIGHTS + 1, np.float32)
+    weights[-1] = toxicity.BIAS
+    got = toxicity.train(sizes, features, np.array([1] * 6 + [0] * 6), weights, 50)
+    assert sizes == features == []
+    assert got[5] > 1 > got[3] and got[2] == 0
