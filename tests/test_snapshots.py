@@ -183,3 +183,11 @@ def test_only_repeated_files_are_compared(spark):
     rows = [("a", "1"), ("a", "1"), ("b", "2"), (None, "3"), (None, "3"), ("c", None)]
     files = spark.createDataFrame(rows, "path string, payload string")
     assert sorted(map(str, (tuple(r) for r in src.distinct_files(files).collect()))) == sorted(map(str, set(rows)))
+
+
+def test_paths_are_searched_once_for_a_file(spark):
+    flat = snap.snapshot_positions(_landed(spark))
+    plan = flat._jdf.queryExecution().optimizedPlan().toString()
+    per_vehicle = plan.split("Generate explode")[0]
+    assert "Generate explode" in plan and "dt=" not in per_vehicle and "hh=" not in per_vehicle
+    assert {(r.dt, r.hh) for r in flat.collect()} == {("2026-03-02", "10")}
