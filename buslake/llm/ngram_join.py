@@ -256,10 +256,11 @@ def _shared_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                               pa.array(np.repeat(ids, counts)), pa.array(np.repeat(least, counts))],
                                              names=["key", "doc_id", "least"])
 
-    rows = staged(docs.mapInArrow(keys, "key long, doc_id long, least int"), "keys")
-    shared = (rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("key"))
-    return rows.join(shared, "key")
+    # Most keys have a single document. A window finds them in one shuffle of the keys, the largest table of the search.
+    same = Window.partitionBy("key")
+    return (docs.mapInArrow(keys, "key long, doc_id long, least int")
+            .withColumn("first", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
+            .filter("first < last").select("key", "doc_id", "least"))
 
 
 def prefix_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:

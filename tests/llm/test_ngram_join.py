@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from buslake.llm.ngram_join import PART, _bundled, _parts, drop_near_duplicates, near_duplicates, parity, prefix_keys
+from buslake.llm.ngram_join import PART, _bundled, _parts, _shared_keys, drop_near_duplicates, near_duplicates, parity, prefix_keys
 
 
 def brute_force(rows, size, percent):
@@ -101,6 +101,15 @@ def test_keys_of_the_same_documents_are_compared_once(spark):
     assert sorted((r.rep, r.weight) for r in found) == [(1, 1), (1, 50), (2, 50), (3, 1)]
 
 
+def test_index_keys_are_shuffled_once_and_not_stored(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (3, "g h i j k l"), (4, None)]
+    shared = _shared_keys(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "parquet" not in plan
+    assert shared.columns == ["key", "doc_id", "least"]
+    assert {r.doc_id for r in shared.collect()} == {1, 2}
+
+
 def test_large_batches_are_worked_in_parts():
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2 * PART + 5))})
     parts = list(_parts(iter([batch])))
